@@ -71,3 +71,18 @@ def parse_git_date(text: Column | str) -> tuple[Column, Column]:
     local = F.when(ok, local)
     utc = local - F.make_dt_interval(mins=offset_min)
     return local, utc
+
+
+_EPOCH_NTZ = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def ntz_epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch of a TIMESTAMP_NTZ that holds a UTC wall clock."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, c)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch of a TIMESTAMP instant."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.unix_micros(c)

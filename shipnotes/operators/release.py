@@ -166,18 +166,25 @@ def merged_features(surviving: DataFrame, rules: Rules, group: list[str] | None
     return position_within(rows, group, ["rank", order_key()]).drop("rank")
 
 
-def merged_fixes(surviving: DataFrame, rules: Rules, group: list[str] | None = None) -> DataFrame:
+def fix_rows(surviving: DataFrame, rules: Rules, group: list[str] | None = None) -> DataFrame:
+    """Surviving PRs with a fix or cleanup label, with severity; not yet ordered."""
     group = group or ["repo"]
     fix_labels = rules.category_labels(("merged_fixes",))
-    sev, rank, _ = severity(rules)
-    rows = surviving.filter(has_any_label("labels", fix_labels)).select(
+    sev, rank, invalid = severity(rules)
+    return surviving.filter(has_any_label("labels", fix_labels)).select(
         *group,
         "number",
         trimmed_title(),
         F.lit("Bug Fix").alias("type"),
         sev.alias("severity"),
         rank.alias("severity_rank"),
+        invalid.alias("severity_invalid"),
     )
+
+
+def merged_fixes(surviving: DataFrame, rules: Rules, group: list[str] | None = None) -> DataFrame:
+    group = group or ["repo"]
+    rows = fix_rows(surviving, rules, group).drop("severity_invalid")
     return position_within(rows, group, ["severity_rank", order_key()])
 
 

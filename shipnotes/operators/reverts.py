@@ -31,8 +31,9 @@ def reverted_sha(message: Column | str = "message") -> Column:
     return F.nullif(F.regexp_extract(c, REVERT_TARGET_PATTERN, 1), F.lit(""))
 
 
-def revert_commits(commits: DataFrame) -> DataFrame:
+def revert_commits(commits: DataFrame, with_title: bool = False) -> DataFrame:
     """Every revert commit of every logged branch, with the SHA it names."""
+    extra = ["title"] if with_title else []
     return commits.filter(is_revert("title")).select(
         "repo",
         "branch",
@@ -40,6 +41,7 @@ def revert_commits(commits: DataFrame) -> DataFrame:
         "author_local_ts",
         "author_ts",
         reverted_sha("message").alias("reverted_sha"),
+        *extra,
     )
 
 
@@ -50,13 +52,13 @@ def window_reverts(
 
     ``windows`` carries ``repo``, ``branch`` and the day columns; with ``end``
     the day must also be on or before it. Null dates are outside every window.
-    Output: the revert columns of :func:`revert_commits` plus the window keys.
+    Output: the revert columns of :func:`revert_commits`, the title and the window keys.
     """
     day = F.to_date(F.col("author_local_ts"))
     cond = day > F.col(start)
     if end is not None:
         cond = cond & (day <= F.col(end))
-    return revert_commits(commits).join(windows, ["repo", "branch"], "inner").filter(cond)
+    return revert_commits(commits, with_title=True).join(windows, ["repo", "branch"], "inner").filter(cond)
 
 
 def detect_reverts(commits: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -85,6 +87,7 @@ def revert_chains(reverts: DataFrame, max_depth: int = 64) -> DataFrame:
         reverts.filter(F.col("reverted_sha").isNotNull())
         .select("repo", F.col("sha").alias("rev"), F.col("reverted_sha").alias("target"))
         .distinct()
+        .checkpoint(eager=True)
     )
     targets = edges.groupBy("repo", "target").agg(F.count(F.lit(1)).alias("n_reverts"))
 
@@ -119,7 +122,8 @@ def revert_chains(reverts: DataFrame, max_depth: int = 64) -> DataFrame:
             newly.select("repo", F.col("sha").alias("target")), ["repo", "target"], "left_anti"
         ).checkpoint(eager=True)
 
-    return targets.join(known, [targets.repo == known.repo, targets.target == known.sha], "left").select(
-        targets.repo, targets.target.alias("sha"), "n_reverts", "undone"
+    status = known.select("repo", F.col("sha").alias("target"), "undone")
+    return targets.join(status, ["repo", "target"], "left").select(
+        "repo", F.col("target").alias("sha"), F.col("n_reverts").cast("bigint").alias("n_reverts"), "undone"
     )
 

@@ -123,7 +123,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.get(body, 0).alias("title"),
         F.array_join(message_lines, "\n").alias("message"),
     )
-    local, utc = parse_git_date(F.col("headers").getItem("date"))
+    local, utc = parse_git_date(F.try_element_at(F.col("headers"), F.lit("date")))
     return parsed.select(
         "repo",
         "branch",
