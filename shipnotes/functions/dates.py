@@ -35,7 +35,7 @@ def utc_ntz(ts: Column | str) -> Column:
     """A TIMESTAMP instant as a TIMESTAMP_NTZ holding its UTC wall clock."""
     c = F.col(ts) if isinstance(ts, str) else ts
     micros = F.unix_micros(c)
-    return F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
         secs=(micros / F.lit(1_000_000)).cast("decimal(18,6)")
     )
 
@@ -73,13 +73,15 @@ def parse_git_date(text: Column | str) -> tuple[Column, Column]:
     return local, utc
 
 
-_EPOCH_NTZ = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    # A string literal: casting a datetime literal would shift with the session time zone.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_epoch_micros(ts: Column | str) -> Column:
     """Microseconds since the epoch of a TIMESTAMP_NTZ that holds a UTC wall clock."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, c)
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), c)
 
 
 def epoch_micros(ts: Column | str) -> Column:
