@@ -54,3 +54,15 @@ def work_dir(spark: SparkSession) -> str:
         )
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several parts of a plan read (the
+    cutoffs, the reverted SHAs, a section's rows before ranking), so the
+    expensive inputs behind them are computed once, and a lost executor
+    re-reads the checkpoint instead of recomputing the inputs.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

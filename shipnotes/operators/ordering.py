@@ -31,8 +31,13 @@ def position_within(
     ``order`` should be a total order within a group; rows that tie keep
     distinct, but arbitrary, positions.
     """
+    from shipnotes.config import materialize
+
     order_cols = [_as_col(c) for c in order]
     keys = [F.col(g) for g in group] + order_cols
+    # The range partitioner samples its input and the offsets read it again,
+    # so the rows are materialised once first.
+    df = materialize(df)
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     local = ranged.withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part", *group).orderBy(*order_cols)

@@ -2,9 +2,11 @@
 
 :class:`Workspace` builds each derived DataFrame once per job, lazily, so a
 query that needs the release cutoffs and the audit population plans both from
-the same lineage. Nothing is materialised here; Spark reuses identical
-exchanges within one plan, and callers that write several tables from one
-lineage can persist what they share.
+the same lineage. Small tables that several parts of a plan read (a slim
+commit index, the cutoffs, the reverted SHAs, the PRs the notes look at, the
+surviving merged PRs and the audit verdicts) are materialised once into the
+shared checkpoint folder, so the large inputs behind them (the log parse,
+the snapshot) are computed once per job rather than once per consumer.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipnotes import config
+from shipnotes.config import materialize
 from shipnotes.operators import audit as A
 from shipnotes.operators import release as R
 from shipnotes.operators.baseline import release_cutoffs
-from shipnotes.operators.reverts import detect_reverts
+from shipnotes.operators.reverts import detect_reverts, is_revert
 from shipnotes.rules import Rules, load_rules
 from shipnotes.sources.commit_log import DEFAULT_BLOCK_LINES, parse_log_lines
 from shipnotes.sources.pr_exports import build_snapshot
@@ -72,21 +75,39 @@ class Workspace:
         return parse_log_lines(self.tables.log_lines, self.block_lines)
 
     # release ----------------------------------------------------------------
+    @cached_property
+    def commit_index(self) -> DataFrame:
+        """Slim commits (no headers or message text) for baselines and revert detection, computed once."""
+        return materialize(
+            self.commits.select(
+                "repo", "branch", "sha", "author_ts", "author_local_ts", "title",
+                F.when(is_revert("title"), F.col("message")).alias("message"),
+            ).withColumn("message", F.coalesce(F.col("message"), F.lit("")))
+        )
+
     @cached_property
     def cutoffs(self) -> DataFrame:
-        return release_cutoffs(self.plans, self.tables.repo_tags, self.commits)
+        return materialize(release_cutoffs(self.plans, self.tables.repo_tags, self.commit_index))
 
     @cached_property
     def reverted(self) -> DataFrame:
-        return detect_reverts(self.commits, self.cutoffs)
+        return materialize(detect_reverts(self.commit_index, self.cutoffs))
 
     @cached_property
     def planned_prs(self) -> DataFrame:
-        return R.planned(self.snapshot, self.plans, self.n_plans)
+        """Snapshot PRs of planned repos, without their descriptions."""
+        return R.planned(self.snapshot.drop("body"), self.plans, self.n_plans)
+
+    @cached_property
+    def release_prs(self) -> DataFrame:
+        """Planned PRs that are open or merged: everything the release notes look at."""
+        return materialize(
+            self.planned_prs.filter((F.col("state") == "open") | F.col("merged_at").isNotNull())
+        )
 
     @cached_property
     def merged(self) -> DataFrame:
-        return R.merged_since_cutoff(self.snapshot, self.cutoffs, self.n_plans)
+        return R.merged_since_cutoff(self.release_prs, self.cutoffs, self.n_plans)
 
     @cached_property
     def reverted_prs(self) -> DataFrame:
@@ -94,11 +115,11 @@ class Workspace:
 
     @cached_property
     def surviving(self) -> DataFrame:
-        return R.surviving_prs(self.merged, self.reverted)
+        return materialize(R.surviving_prs(self.merged, self.reverted))
 
     @cached_property
     def open_wip(self) -> DataFrame:
-        return R.open_wip(self.planned_prs)
+        return R.open_wip(self.release_prs)
 
     def section(self, name: str, sections: tuple[str, ...] | None = None) -> DataFrame:
         """One release-note section; ``sections`` limits which categories claim PRs."""
@@ -133,15 +154,16 @@ class Workspace:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return A.with_verdicts(self.evidence)
+        """Audited PRs with evidence and verdict (descriptions dropped), computed once."""
+        return materialize(A.with_verdicts(self.evidence).drop("body"))
 
     @cached_property
     def wip_actions(self) -> DataFrame:
-        return A.wip_actions(self.population)
+        return A.wip_actions(self.verdicts)
 
     @cached_property
     def labels_old(self) -> DataFrame:
-        return A.labels_old(self.population, self.as_of)
+        return A.labels_old(self.verdicts, self.as_of)
 
     @cached_property
     def age_actions(self) -> DataFrame:
@@ -191,4 +213,4 @@ class Workspace:
 
 
 def open_planned(ws: Workspace) -> DataFrame:
-    return ws.planned_prs.filter(F.col("state") == "open")
+    return ws.release_prs.filter(F.col("state") == "open")

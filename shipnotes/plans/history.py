@@ -36,16 +36,16 @@ def revert_commits(spark: SparkSession, root: str) -> DataFrame:
 def release_tag_dates(spark: SparkSession, root: str) -> DataFrame:
     """Every tag with the UTC author time of its commit, and whether any log of the repo holds it."""
     ws = Workspace(spark, root)
-    return tag_dates(ws.tables.repo_tags, ws.commits)
+    return tag_dates(ws.tables.repo_tags, ws.commit_index)
 
 
 def release_report_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Merged sections of the notes for every past release window between version tags."""
     ws = Workspace(spark, root)
     n_tags = ws.tables.repo_tags.count()
-    windows = R.per_repo(release_windows(tag_dates(ws.tables.repo_tags, ws.commits), ws.plans), n_tags)
+    windows = R.per_repo(release_windows(tag_dates(ws.tables.repo_tags, ws.commit_index), ws.plans), n_tags)
     merged = R.merged_between(ws.snapshot, windows.select("repo", "release", "start", "end"))
-    hits = window_reverts(ws.commits, windows, start="start", end="end")
+    hits = window_reverts(ws.commit_index, windows, start="start", end="end")
     reverted = hits.filter(F.col("reverted_sha").isNotNull()).select("repo", "release", "reverted_sha").distinct()
     surviving = R.surviving_prs(merged, reverted, ["repo", "release"])
     group = ["repo", "release"]
@@ -63,7 +63,7 @@ def reverted_pr_details(spark: SparkSession, root: str) -> DataFrame:
     """Each reverted PR of the window with the revert commit that undid it and how many days later."""
     ws = Workspace(spark, root)
     windows = ws.cutoffs.filter("resolved").select("repo", "branch", "cutoff")
-    hits = window_reverts(ws.commits, windows).filter(F.col("reverted_sha").isNotNull())
+    hits = window_reverts(ws.commit_index, windows).filter(F.col("reverted_sha").isNotNull())
     prs = ws.reverted_prs.select("repo", "number", "merged_at", "merge_commit_sha")
     joined = prs.join(
         hits.select(
@@ -133,7 +133,7 @@ def commit_log_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_merge_commits(spark: SparkSession, root: str) -> DataFrame:
     """PRs merged in the window whose merge commit is null or in no exported log of the repo."""
     ws = Workspace(spark, root)
-    shas = ws.commits.select("repo", F.col("sha").alias("merge_commit_sha"), F.lit(True).alias("_in")).distinct()
+    shas = ws.commit_index.select("repo", F.col("sha").alias("merge_commit_sha"), F.lit(True).alias("_in")).distinct()
     merged = ws.merged.select("repo", "number", "merge_commit_sha", "base_ref")
     joined = merged.join(shas, ["repo", "merge_commit_sha"], "left")
     reason = F.when(F.col("merge_commit_sha").isNull(), F.lit("no_sha")).when(
@@ -216,7 +216,7 @@ def revert_chains(spark: SparkSession, root: str) -> DataFrame:
     """Whether each reverted commit on a planned branch stays undone once reverts of reverts count."""
     ws = Workspace(spark, root)
     plans = R.per_repo(ws.plans.select("repo", "branch"), ws.n_plans)
-    reverts = reverts_of(ws.commits).join(plans, ["repo", "branch"], "inner")
+    reverts = reverts_of(ws.commit_index).join(plans, ["repo", "branch"], "inner")
     return resolve_chains(reverts.select("repo", "sha", "reverted_sha"))
 
 

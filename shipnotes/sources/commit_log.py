@@ -5,13 +5,16 @@ layout. Ordered by ``line_no`` within ``(repo, branch)``, a line starting
 ``commit `` opens a record; other lines not starting with a space are headers
 when they hold a colon; lines starting with a space are message lines.
 
-The job never puts a whole repository's log into one task. Lines are cut into
-fixed-size blocks of ``line_no``; inside a block a running maximum finds the
-record each line belongs to, and a small per-block summary carries the last
-record of earlier blocks into lines at the head of a block. Lines are then
-grouped per record (one commit, a bounded group) and parsed with array
-functions. Re-delivered lines repeat a ``line_no`` and collapse when a
-record's lines are de-duplicated.
+The job never puts a whole repository's log into one task, and shuffles the
+lines once. Lines are cut into fixed-size blocks of ``line_no`` and
+partitioned by ``(repo, branch, block)``; inside a block a running maximum
+finds the record each line belongs to, and the lines of each record are
+collected within the same partitioning, without another shuffle. Only a
+record that runs past the end of its block can have lines in later blocks;
+those few pieces (at most one per block boundary) are matched with a small
+per-block summary and merged. Records are then parsed with array functions.
+Re-delivered lines repeat a ``line_no`` and collapse when a record's lines
+are de-duplicated.
 """
 
 from __future__ import annotations
@@ -48,11 +51,16 @@ def _is_opener(line: Column) -> Column:
     return line.startswith(_OPENER)
 
 
-def assign_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Tag each line with ``record``: the ``line_no`` of the ``commit`` line that opens it.
+def _sorted_lines(col: Column) -> Column:
+    return F.array_sort(F.array_distinct(col))
 
-    Lines before the first ``commit`` line of their ``(repo, branch)`` get a
-    null record and are dropped.
+
+def group_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """``(repo, branch, record, lines)``: each ``commit`` record's lines, sorted by ``line_no``.
+
+    ``record`` is the ``line_no`` of the record's ``commit`` line. Lines before
+    the first ``commit`` line of their ``(repo, branch)`` belong to no record
+    and are dropped.
     """
     part = ["repo", "branch", "block"]
     blocked = lines.select("repo", "branch", "line_no", "line").withColumn(
@@ -62,21 +70,36 @@ def assign_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) ->
     running = Window.partitionBy(*part).orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    in_block = blocked.withColumn("_local", F.max(opener_no).over(running))
+    # Groups within one block; a null _local holds the lines at the block's
+    # head, which continue a record opened in an earlier block.
+    pieces = (
+        blocked.withColumn("_local", F.max(opener_no).over(running))
+        .groupBy(*part, "_local")
+        .agg(_sorted_lines(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
+    )
 
-    # Last opener of every block, and the last opener of all earlier blocks.
+    # Last opener of every block (partially aggregated before the shuffle,
+    # so only one row per block and input split moves), and the last opener
+    # of all earlier blocks.
     summary = blocked.groupBy(*part).agg(F.max(opener_no).alias("_last"))
     earlier = Window.partitionBy("repo", "branch").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carry = summary.select(*part, F.max("_last").over(earlier).alias("_carry"))
-
-    tagged = in_block.join(carry, part, "left").withColumn(
+    bounds = summary.select(*part, "_last", F.max("_last").over(earlier).alias("_carry"))
+    tagged = pieces.join(bounds, part, "inner").withColumn(
         "record", F.coalesce(F.col("_local"), F.col("_carry"))
+    ).filter(F.col("record").isNotNull())
+
+    # A record closed inside its block is complete; the block's last record
+    # and the head pieces of later blocks are merged per record.
+    open_end = F.col("_local").isNull() | (F.col("_local") == F.col("_last"))
+    whole = tagged.filter(~open_end).select("repo", "branch", "record", "lines")
+    merged = (
+        tagged.filter(open_end)
+        .groupBy("repo", "branch", "record")
+        .agg(_sorted_lines(F.flatten(F.collect_list("lines"))).alias("lines"))
     )
-    return tagged.filter(F.col("record").isNotNull()).select(
-        "repo", "branch", "record", "line_no", "line"
-    )
+    return whole.unionByName(merged)
 
 
 def _last_value_per_key(entries: Column) -> Column:
@@ -145,11 +168,7 @@ def parse_log_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) ->
     message lines after the title and one following blank line, joined by line
     feeds). Text stays byte-exact, carriage returns included.
     """
-    tagged = assign_records(lines, block_lines)
-    records = tagged.groupBy("repo", "branch", "record").agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("line_no", "line")))).alias("lines")
-    )
-    return parse_records(records)
+    return parse_records(group_records(lines, block_lines))
 
 
 def parse_commit_logs(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shipnotes.sources.commit_log import COMMIT_COLUMNS, DEFAULT_BLOCK_LINES, assign_records, parse_records
+from shipnotes.sources.commit_log import COMMIT_COLUMNS, DEFAULT_BLOCK_LINES, group_records, parse_records
 from shipnotes.sources.tables import SCHEMAS
 from shipnotes.streaming.paths import batch_dir, stream_path
 
@@ -58,13 +58,6 @@ def _mark_done(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_DONE")
 
 
-def _records(lines: DataFrame, block_lines: int) -> DataFrame:
-    tagged = assign_records(lines, block_lines)
-    return tagged.groupBy("repo", "branch", "record").agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("line_no", "line")))).alias("lines")
-    )
-
-
 def process_lines(
     new_lines: DataFrame,
     pending: DataFrame | None,
@@ -91,7 +84,7 @@ def process_lines(
         last = last.join(frontier, ["repo", "branch"], "full").select(
             "repo", "branch", F.greatest("_last", "frontier").alias("_last")
         )
-    records = _records(lines, block_lines).join(last, ["repo", "branch"], "left")
+    records = group_records(lines, block_lines).join(last, ["repo", "branch"], "left")
     done = records if final else records.filter(F.col("record") < F.col("_last"))
     emitted = parse_records(done.select("repo", "branch", "lines")).select(*COMMIT_COLUMNS)
 
