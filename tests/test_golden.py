@@ -92,3 +92,40 @@ def test_release_counts_keep_zeros(ws):
 
     counts = {r.section: r.n for r in section_counts(ws.report(), ws.plans).collect()}
     assert counts == {"wip_features": 3, "merged_features": 2, "merged_fixes": 4, "dontknow": 2, "old_prs": 2}
+
+
+def test_release_notes_document(spark, ws, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shipnotes.operators import release as R
+    from shipnotes.operators import render
+
+    report = ws.report()
+    counts = R.section_counts(report, ws.plans)
+    lines = render.release_document_lines(report, counts, ("wip_features", "merged_features", "merged_fixes", "dontknow", "old_prs"))
+    text = "\n".join(r.text for r in lines.orderBy("key").collect())
+    assert text.startswith("\nWork in Progress PRs\n\n+")
+    assert "| PR Number | Title      |" in text
+    assert "3 PRs listed" in text and "2 Features listed" in text and "4 Bugs listed" in text
+    assert "2 uncategorised issues listed" in text and "2 Old PRs listed" in text
+    fixes = text[text.index("Bug Fixes (merged)"):text.index("4 Bugs listed")]
+    assert [int(x) for x in __import__("re").findall(r"^\|\s+(\d+)\s+\|", fixes, flags=8)] == [10, 13, 9, 11]
+    widths = {len(line) for line in fixes.splitlines() if line.startswith(("|", "+"))}
+    assert len(widths) == 1
+    out = str(tmp_path / "docs")
+    render.write_documents(lines, out)
+    written = spark.read.text(out).filter(F.col("repo") == "org/app").count()
+    assert written == lines.count()
+
+
+def test_label_audit_document(spark, ws):
+    from shipnotes.operators import render
+
+    lines = render.audit_document_lines(ws.audit_tables(), ws.audit_counts())
+    text = "\n".join(r.text for r in lines.orderBy("key").collect())
+    title = "Results of org/app open PR label trawling"
+    assert text.startswith(title + "\n" + "=" * (len(title) + 1) + "\n\n6 PR labels matched \n")
+    for footer in ("5 PRs Updated", "4 PRs found", "1 Unmatched PRs", "3 Old PRs"):
+        assert footer in text
+    updated = text[text.index("Labels Updated in PRs:"):text.index("5 PRs Updated")]
+    assert updated.index("WIP label removed") < updated.index("label 'enhancement' added")
