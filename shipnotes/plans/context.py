@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shipnotes import config
 from shipnotes.config import materialize
+from shipnotes.functions.dates import utc_date
 from shipnotes.operators import audit as A
 from shipnotes.operators import release as R
 from shipnotes.operators.baseline import release_cutoffs
@@ -91,7 +92,7 @@ class Workspace:
 
     @cached_property
     def reverted(self) -> DataFrame:
-        return materialize(detect_reverts(self.commit_index, self.cutoffs))
+        return materialize(detect_reverts(self.commit_index, R.per_repo(self.cutoffs, self.n_plans)))
 
     @cached_property
     def planned_prs(self) -> DataFrame:
@@ -100,9 +101,15 @@ class Workspace:
 
     @cached_property
     def release_prs(self) -> DataFrame:
-        """Planned PRs that are open or merged: everything the release notes look at."""
+        """Planned PRs that are open or merged since the cutoff: everything the notes look at."""
+        c = R.per_repo(self.cutoffs.select("repo", "cutoff"), self.n_plans)
+        recent = F.col("merged_at").isNotNull() & F.col("cutoff").isNotNull() & (
+            utc_date("merged_at") >= F.col("cutoff")
+        )
         return materialize(
-            self.planned_prs.filter((F.col("state") == "open") | F.col("merged_at").isNotNull())
+            self.planned_prs.join(c, "repo", "left")
+            .filter((F.col("state") == "open") | recent)
+            .drop("cutoff")
         )
 
     @cached_property

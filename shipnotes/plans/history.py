@@ -62,7 +62,7 @@ def release_report_backfill(spark: SparkSession, root: str) -> DataFrame:
 def reverted_pr_details(spark: SparkSession, root: str) -> DataFrame:
     """Each reverted PR of the window with the revert commit that undid it and how many days later."""
     ws = Workspace(spark, root)
-    windows = ws.cutoffs.filter("resolved").select("repo", "branch", "cutoff")
+    windows = R.per_repo(ws.cutoffs.filter("resolved").select("repo", "branch", "cutoff"), ws.n_plans)
     hits = window_reverts(ws.commit_index, windows).filter(F.col("reverted_sha").isNotNull())
     prs = ws.reverted_prs.select("repo", "number", "merged_at", "merge_commit_sha")
     joined = prs.join(
