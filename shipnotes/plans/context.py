@@ -3,8 +3,8 @@
 :class:`Workspace` builds each derived DataFrame once per job, lazily, so a
 query that needs the release cutoffs and the audit population plans both from
 the same lineage. Small tables that several parts of a plan read (a slim
-commit index, the cutoffs, the reverted SHAs, the PRs the notes look at, the
-surviving merged PRs and the audit verdicts) are materialised once into the
+commit index, the cutoffs, the reverted SHAs, the merged and surviving PRs,
+open work in progress and the audit verdicts) are materialised once into the
 shared checkpoint folder, so the large inputs behind them (the log parse,
 the snapshot) are computed once per job rather than once per consumer.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from shipnotes import config
 from shipnotes.config import materialize
-from shipnotes.functions.dates import utc_date
 from shipnotes.operators import audit as A
 from shipnotes.operators import release as R
 from shipnotes.operators.baseline import release_cutoffs
@@ -100,21 +99,14 @@ class Workspace:
         return R.planned(self.snapshot.drop("body"), self.plans, self.n_plans)
 
     @cached_property
-    def release_prs(self) -> DataFrame:
-        """Planned PRs that are open or merged since the cutoff: everything the notes look at."""
-        c = R.per_repo(self.cutoffs.select("repo", "cutoff"), self.n_plans)
-        recent = F.col("merged_at").isNotNull() & F.col("cutoff").isNotNull() & (
-            utc_date("merged_at") >= F.col("cutoff")
-        )
-        return materialize(
-            self.planned_prs.join(c, "repo", "left")
-            .filter((F.col("state") == "open") | recent)
-            .drop("cutoff")
-        )
+    def open_prs(self) -> DataFrame:
+        """Open PRs of planned repos (no cutoff needed)."""
+        return self.planned_prs.filter(F.col("state") == "open")
 
     @cached_property
     def merged(self) -> DataFrame:
-        return R.merged_since_cutoff(self.release_prs, self.cutoffs, self.n_plans)
+        """PRs merged since their repo's cutoff, computed once."""
+        return materialize(R.merged_since_cutoff(self.planned_prs, self.cutoffs, self.n_plans))
 
     @cached_property
     def reverted_prs(self) -> DataFrame:
@@ -126,7 +118,7 @@ class Workspace:
 
     @cached_property
     def open_wip(self) -> DataFrame:
-        return R.open_wip(self.release_prs)
+        return materialize(R.open_wip(self.open_prs))
 
     def section(self, name: str, sections: tuple[str, ...] | None = None) -> DataFrame:
         """One release-note section; ``sections`` limits which categories claim PRs."""
@@ -220,4 +212,4 @@ class Workspace:
 
 
 def open_planned(ws: Workspace) -> DataFrame:
-    return ws.release_prs.filter(F.col("state") == "open")
+    return ws.open_prs
