@@ -179,3 +179,25 @@ def parse_commit_logs(spark: SparkSession, root: str) -> DataFrame:
 def write_commits(spark: SparkSession, root: str, out: str) -> None:
     """Parse the logs under ``root`` and write the commits table to ``out``."""
     parse_commit_logs(spark, root).write.mode("overwrite").parquet(out)
+
+
+def read_git_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """Commits from raw ``git log`` text files under ``path/repo=<repo>/branch=<branch>/``.
+
+    Message lines are indented, so ``\\ncommit `` only ever starts a record:
+    reading with that line separator gives one row per commit, in any number
+    of file splits, and each record is parsed on its own. A repository name
+    with a slash is stored URL-encoded in its folder name (``org%2Fapp``),
+    which Spark decodes. Only a file's first record keeps its ``commit ``
+    prefix; it is stripped so every record looks alike.
+    """
+    raw = spark.read.option("lineSep", "\ncommit ").text(path)
+    text = F.regexp_replace(F.col("value"), r"\Acommit ", "")
+    lines = F.split(F.concat(F.lit(_OPENER), text), "\n")
+    records = raw.select(
+        F.col("repo").cast("string").alias("repo"),
+        F.col("branch").cast("string").alias("branch"),
+        F.transform(lines, lambda x, i: F.struct(i.cast("long").alias("line_no"), x.alias("line"))).alias("lines"),
+    ).filter(F.col("lines")[0]["line"] != F.lit(_OPENER))
+    return parse_records(records)
+

@@ -1,8 +1,8 @@
 """Input tables: declared schemas, schema validation and loading by folder.
 
-Every input is a Parquet table ``<root>/<name>.parquet``. Schemas are declared
-here and checked on read, so a changed export fails loudly instead of silently
-producing nulls further down.
+Every input is a table ``<root>/<name>.parquet`` (or ``.json`` for raw JSON
+exports). Schemas are declared here and checked on read, so a changed export
+fails loudly instead of silently producing nulls further down.
 """
 
 from __future__ import annotations
@@ -122,23 +122,35 @@ def _same_type(a: T.DataType, b: T.DataType) -> bool:
     return a == b
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` and validate it against its declared schema."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read ``<root>/<name>.<fmt>`` and validate it against its declared schema.
+
+    Parquet tables are checked against the declared schema; JSON exports
+    (one record per line) are read with it, so timestamps are parsed as
+    instants and missing fields become nulls instead of being inferred.
+    """
+    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    if fmt == "parquet":
+        df = spark.read.parquet(path)
+    elif fmt == "json":
+        df = spark.read.schema(SCHEMAS[name]).option("mode", "PERMISSIVE").json(path)
+    else:
+        raise ValueError(f"unsupported table format {fmt}")
     return validate_schema(df, SCHEMAS[name], name)
 
 
 class Tables:
     """Lazy access to the input tables of one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.root, name, self.fmt)
         return self._cache[name]

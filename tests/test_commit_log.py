@@ -63,3 +63,17 @@ def test_small_blocks_match_reference_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     df = parse_log_lines(read_table(spark, root, "log_lines"), block_lines=97)
     assert_same(df, duck(root), ref.PARSE_COMMIT_LOGS_SQL, "parse_commit_logs")
+
+
+def test_raw_log_text_files_parse_like_log_lines(spark, scratch_dir):
+    from shipnotes.sources.commit_log import read_git_log_text
+
+    folder = os.path.join(scratch_dir, "logs", "repo=org%2Fapp", "branch=main")
+    os.makedirs(folder)
+    text = "\n".join(log_text(COMMITS))
+    with open(os.path.join(folder, "log.txt"), "w") as f:
+        f.write(text)
+    got = read_git_log_text(spark, os.path.join(scratch_dir, "logs"))
+    want = parse_log_lines(lines_df(spark, COMMITS), 5)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert {r.repo for r in got.collect()} == {"org/app"}

@@ -129,3 +129,16 @@ def test_label_audit_document(spark, ws):
         assert footer in text
     updated = text[text.index("Labels Updated in PRs:"):text.index("5 PRs Updated")]
     assert updated.index("WIP label removed") < updated.index("label 'enhancement' added")
+
+
+def test_json_exports_give_the_same_snapshot(spark, ws, tmp_path):
+    from shipnotes.sources.pr_exports import build_snapshot
+    from shipnotes.sources.tables import Tables
+
+    folder = str(tmp_path / "json")
+    for name in ("pr_details", "pr_issues"):
+        getattr(ws.tables, name).write.json(f"{folder}/{name}.json")
+    t = Tables(spark, folder, fmt="json")
+    a = build_snapshot(t.pr_details, t.pr_issues).collect()
+    b = ws.snapshot.collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
