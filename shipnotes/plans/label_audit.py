@@ -145,3 +145,12 @@ def write_applied_snapshot(
     """Write the PR snapshot with the planned label changes applied to ``out``."""
     Workspace(spark, root, as_of=as_of).applied.write.mode("overwrite").parquet(out)
     return out
+
+
+def write_label_actions(
+    spark: SparkSession, root: str, out: str, as_of: datetime = config.DEFAULT_AS_OF
+) -> str:
+    """Write the planned label change set to ``out`` (one row per label to add or remove)."""
+    Workspace(spark, root, as_of=as_of).label_actions.write.mode("overwrite").parquet(out)
+    return out
+
