@@ -118,24 +118,22 @@ def audit_after_apply(spark: SparkSession, root: str, as_of: datetime = config.D
 def write_label_audit(
     spark: SparkSession, root: str, out: str, as_of: datetime = config.DEFAULT_AS_OF
 ) -> dict[str, str]:
-    """Write the four audit tables, ``audit_counts`` and ``label_actions`` under ``out``."""
+    """Write the four audit tables, ``audit_counts`` and ``label_actions`` under ``out``.
+
+    The verdicts the tables share are materialised once by the workspace.
+    """
     ws = Workspace(spark, root, as_of=as_of)
-    verdicts = ws.verdicts.persist()
-    ws.__dict__["verdicts"] = verdicts
     paths = {}
-    try:
-        for name, df in ws.audit_tables().items():
-            p = f"{out.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(p)
-            paths[name] = p
-        p = f"{out.rstrip('/')}/audit_counts"
-        ws.audit_counts().write.mode("overwrite").parquet(p)
-        paths["audit_counts"] = p
-        p = f"{out.rstrip('/')}/label_actions"
-        ws.label_actions.write.mode("overwrite").parquet(p)
-        paths["label_actions"] = p
-    finally:
-        verdicts.unpersist()
+    for name, df in ws.audit_tables().items():
+        p = f"{out.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(p)
+        paths[name] = p
+    p = f"{out.rstrip('/')}/audit_counts"
+    ws.audit_counts().write.mode("overwrite").parquet(p)
+    paths["audit_counts"] = p
+    p = f"{out.rstrip('/')}/label_actions"
+    ws.label_actions.write.mode("overwrite").parquet(p)
+    paths["label_actions"] = p
     return paths
 
 

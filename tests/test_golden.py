@@ -142,3 +142,24 @@ def test_json_exports_give_the_same_snapshot(spark, ws, tmp_path):
     a = build_snapshot(t.pr_details, t.pr_issues).collect()
     b = ws.snapshot.collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_writers(spark, ws, tmp_path):
+    from shipnotes.plans.documents import write_label_audit_document, write_release_notes
+    from shipnotes.plans.label_audit import write_label_audit
+    from shipnotes.plans.release_report import write_release_report
+
+    root = ws.root
+    rel = write_release_report(spark, root, str(tmp_path / "release"), as_of=AS_OF)
+    assert spark.read.parquet(rel["merged_fixes"]).count() == 4
+    assert spark.read.parquet(rel["unresolved_baselines"]).count() == 0
+    counts = {r.section: r.n for r in spark.read.parquet(rel["section_counts"]).collect()}
+    assert counts["dontknow"] == 2
+    aud = write_label_audit(spark, root, str(tmp_path / "audit"), as_of=AS_OF)
+    assert spark.read.parquet(aud["label_actions"]).count() == 9
+    assert spark.read.parquet(aud["labels_old"]).count() == 3
+    notes = write_release_notes(spark, root, str(tmp_path / "notes"), as_of=AS_OF)
+    text = "\n".join(r.value for r in spark.read.text(notes + "/repo=org%2Fapp").collect())
+    assert "Bug Fixes (merged)" in text
+    doc = write_label_audit_document(spark, root, str(tmp_path / "auditdoc"), as_of=AS_OF)
+    assert spark.read.text(doc).count() > 0
