@@ -42,17 +42,23 @@ def as_utc(ts: datetime) -> datetime:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder, so a missing setting is an error.
+    It is the session's ``spark.checkpoint.dir``. Only when that is unset and
+    the master is ``local`` (one machine, so a local folder is shared by every
+    executor) does the job take a new scratch folder of its own; on a cluster
+    a missing setting is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="shipnotes-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 

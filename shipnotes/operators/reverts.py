@@ -83,6 +83,9 @@ def revert_chains(reverts: DataFrame, max_depth: int = 64) -> DataFrame:
     chains are short in practice and ``max_depth`` bounds the rounds, after
     which whatever is still unsettled (cycles) stays null.
     """
+    from shipnotes.config import work_dir
+
+    work_dir(reverts.sparkSession)
     edges = (
         reverts.filter(F.col("reverted_sha").isNotNull())
         .select("repo", F.col("sha").alias("rev"), F.col("reverted_sha").alias("target"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shipnotes import config
 from shipnotes.operators import release as R
@@ -51,8 +50,3 @@ def write_label_audit_document(spark: SparkSession, root: str, path: str, **kwar
     render.write_documents(label_audit_document(spark, root, **kwargs), path)
     return path
 
-
-def document_text(lines: DataFrame, repo: str) -> str:
-    """One repository's document as a string (for inspection and tests; collects that document)."""
-    rows = lines.filter(F.col("repo") == repo).orderBy("key").select("text").collect()
-    return "\n".join(r.text for r in rows) + "\n"
