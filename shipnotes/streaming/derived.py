@@ -11,21 +11,28 @@ can be read at any time while the streams run.
 - Label verdicts: every batch of PR changes re-decides the verdict of the PRs
   it touched; a PR that left the audit population gets a tombstone, so the
   view drops it.
-- Release counts: the section counts are recomputed from the maintained
-  snapshot and commits after each batch and stored per batch.
+- Release counts: every PR's contribution to the five section counts is
+  stored per batch. A batch of PR changes recomputes the contributions of
+  the PRs it touched; a batch of commits recomputes those of the PRs its new
+  baselines or reverts can affect. The counts are the sum of each PR's
+  latest contributions, so they rise and fall as PRs change or are found
+  reverted.
 """
 
 from __future__ import annotations
 
+import threading
+import time
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipnotes import config
+from shipnotes.functions.dates import instant, utc_date
+from shipnotes.functions.labels import has_any_label, has_label
 from shipnotes.operators import audit as A
-from shipnotes.operators import release as R
 from shipnotes.operators.baseline import resolve_release_sha
 from shipnotes.operators.reverts import is_revert, reverted_sha
 from shipnotes.plans.context import Workspace
@@ -124,39 +131,145 @@ def stream_label_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return read_verdicts(spark, out)
 
 
-def refresh_release_counts(
-    spark: SparkSession, root: str, snapshot_out: str, commits_out: str, out: str, name: str,
-    as_of: datetime = config.DEFAULT_AS_OF,
-) -> DataFrame:
-    """Recompute section counts from the maintained snapshot and commits; store them as ``name``."""
-    ws = Workspace(
-        spark,
-        root,
-        as_of=as_of,
-        snapshot=S.read_snapshot(spark, snapshot_out),
-        commits=C.read_commits(spark, commits_out),
-    )
-    counts = R.section_counts(ws.report(), ws.plans)
-    counts.write.mode("overwrite").parquet(f"{out.rstrip('/')}/counts/batch={name}")
-    return spark.read.parquet(f"{out.rstrip('/')}/counts/batch={name}")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def stream_release_counts(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    """Stream PR exports and log lines to the end, refreshing section counts; return the last counts."""
-    base = shared_dir(spark, f"counts-stream-{uuid.uuid4().hex}")
-    snap_out, commits_out = f"{base}/snapshot", f"{base}/commits"
-    C.start_commit_stream(spark, f"{root.rstrip('/')}/log_lines.parquet", commits_out).awaitTermination()
-    C.flush_commit_stream(spark, commits_out)
+class ReleaseCountsJob:
+    """Section counts kept current from a snapshot stream and a commit stream.
+
+    Both streams' hooks run in the driver; a lock makes each refresh see one
+    consistent state of the snapshot, the cutoffs and the reverted set.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str, as_of: datetime = config.DEFAULT_AS_OF):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.snapshot_out = f"{self.base}/snapshot"
+        self.commits_out = f"{self.base}/commits"
+        ws = Workspace(spark, root, as_of=as_of)
+        self.ws = ws
+        self.rules = ws.rules
+        self.plans = ws.plans.select("repo").distinct().persist()
+        self.revert_hook = revert_hook(spark, ws.plans, ws.tables.repo_tags, self.base)
+        self.lock = threading.Lock()
+
+    # current state ----------------------------------------------------------
+    def _snapshot(self) -> DataFrame | None:
+        if not _exists(self.spark, f"{self.snapshot_out}/changes"):
+            return None
+        return S.read_snapshot(self.spark, self.snapshot_out).drop("body")
+
+    def _cutoffs(self) -> DataFrame:
+        if not _exists(self.spark, f"{self.base}/baselines"):
+            return self.spark.createDataFrame([], "repo string, cutoff date")
+        return (
+            self.spark.read.parquet(f"{self.base}/baselines")
+            .groupBy("repo")
+            .agg(F.to_date(F.min("author_ts")).alias("cutoff"))
+            .filter(F.col("cutoff").isNotNull())
+        )
+
+    def _reverted(self) -> DataFrame:
+        if not _exists(self.spark, f"{self.base}/reverts"):
+            return self.spark.createDataFrame([], "repo string, reverted_sha string")
+        return read_reverted(self.spark, self.base)
+
+    # contributions ----------------------------------------------------------
+    def contributions(self, keys: DataFrame, prs: DataFrame | None) -> DataFrame:
+        """``(repo, number, section, n)`` for each key: five rows, zeros included."""
+        keys = keys.select("repo", "number").distinct()
+        if prs is None:
+            joined = keys.withColumn("state", F.lit(None).cast("string"))
+            for c, t in (("labels", "array<string>"), ("created_at", "timestamp"), ("merged_at", "timestamp"), ("merge_commit_sha", "string")):
+                joined = joined.withColumn(c, F.lit(None).cast(t))
+        else:
+            joined = keys.join(prs, ["repo", "number"], "left")
+        planned = joined.join(self.plans.withColumn("_planned", F.lit(True)), "repo", "left")
+        cut = self._cutoffs()
+        rev = self._reverted().select("repo", F.col("reverted_sha").alias("merge_commit_sha"), F.lit(True).alias("_rev")).distinct()
+        df = planned.join(cut, "repo", "left").join(rev, ["repo", "merge_commit_sha"], "left")
+        labels = F.coalesce(F.col("labels"), F.array().cast("array<string>"))
+        on = F.coalesce(F.col("_planned"), F.lit(False))
+        wip = on & F.coalesce(F.col("state") == "open", F.lit(False)) & has_label(labels, config.WIP_LABEL)
+        old = wip & F.coalesce(F.col("created_at") < instant(self.ws.as_of - timedelta(days=365)), F.lit(False))
+        surv = (
+            on
+            & F.col("merged_at").isNotNull()
+            & F.col("cutoff").isNotNull()
+            & F.coalesce(utc_date("merged_at") >= F.col("cutoff"), F.lit(False))
+            & F.col("_rev").isNull()
+        )
+        kinds = self.rules.category_kinds(("merged_features",))
+        n_features = sum((has_any_label(labels, lab).cast("int") for _, _, _, lab in kinds), F.lit(0))
+        fix = has_any_label(labels, self.rules.category_labels(("merged_fixes",)))
+        unknown = ~has_any_label(labels, self.rules.category_labels())
 
-    def refresh(_: DataFrame, batch_id: int) -> None:
-        refresh_release_counts(spark, root, snap_out, commits_out, base, _batch_name(batch_id), as_of)
+        def n(cond: F.Column, value: F.Column | None = None) -> F.Column:
+            return F.when(cond, value if value is not None else F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
+        rows = F.array(
+            F.struct(F.lit("wip_features").alias("section"), n(wip).alias("n")),
+            F.struct(F.lit("merged_features").alias("section"), n(surv, n_features).alias("n")),
+            F.struct(F.lit("merged_fixes").alias("section"), n(surv & fix).alias("n")),
+            F.struct(F.lit("dontknow").alias("section"), n(surv & unknown).alias("n")),
+            F.struct(F.lit("old_prs").alias("section"), n(old).alias("n")),
+        )
+        return df.select("repo", "number", F.inline(rows))
+
+    def _refresh(self, keys: DataFrame, tag: str) -> None:
+        rows = self.contributions(keys, self._snapshot()).withColumn("seq", F.lit(time.time_ns()))
+        rows.write.mode("overwrite").parquet(f"{self.base}/contributions/batch={tag}")
+
+    # stream hooks -----------------------------------------------------------
+    def on_snapshot(self, changes: DataFrame, batch_id: int) -> None:
+        with self.lock:
+            self._refresh(changes.select("repo", "number"), f"s{batch_id}")
+
+    def on_commits(self, commits: DataFrame, batch_id: int) -> None:
+        with self.lock:
+            self.revert_hook(commits, batch_id)
+            prs = self._snapshot()
+            if prs is None:
+                return
+            name = _batch_name(batch_id)
+            new_base = self.spark.read.parquet(f"{self.base}/baselines/batch={name}").select("repo").distinct()
+            targets = self.spark.read.parquet(f"{self.base}/reverts/batch={name}").select(
+                "repo", F.col("reverted_sha").alias("merge_commit_sha")
+            ).distinct()
+            affected = prs.join(new_base, "repo", "left_semi").select("repo", "number").unionByName(
+                prs.join(targets, ["repo", "merge_commit_sha"], "left_semi").select("repo", "number")
+            )
+            self._refresh(affected, f"c{name}")
+
+    def counts(self) -> DataFrame:
+        """Current counts per planned repo and section, zeros included."""
+        grid = self.plans.select("repo", F.explode(F.array(*[F.lit(s) for s in config.SECTIONS])).alias("section"))
+        if not _exists(self.spark, f"{self.base}/contributions"):
+            return grid.select("repo", "section", F.lit(0).cast("bigint").alias("n"))
+        c = self.spark.read.parquet(f"{self.base}/contributions")
+        latest = c.groupBy("repo", "number", "section").agg(F.max(F.struct("seq", "n")).alias("_s"))
+        sums = latest.groupBy("repo", "section").agg(F.sum("_s.n").alias("_n"))
+        return grid.join(sums, ["repo", "section"], "left").select(
+            "repo", "section", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n")
+        )
+
+
+def stream_release_counts(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Stream PR exports and log lines under ``root`` to the end, keeping section counts; return them."""
+    base = shared_dir(spark, f"counts-stream-{uuid.uuid4().hex}")
+    job = ReleaseCountsJob(spark, root, base, as_of)
     S.start_snapshot_stream(
         spark,
         f"{root.rstrip('/')}/pr_details.parquet",
         f"{root.rstrip('/')}/pr_issues.parquet",
-        snap_out,
-        on_batch=refresh,
+        job.snapshot_out,
+        on_batch=job.on_snapshot,
     ).awaitTermination()
-    return refresh_release_counts(spark, root, snap_out, commits_out, base, "final", as_of).select("repo", "section", "n")
-
+    C.start_commit_stream(
+        spark, f"{root.rstrip('/')}/log_lines.parquet", job.commits_out, on_commits=job.on_commits
+    ).awaitTermination()
+    C.flush_commit_stream(spark, job.commits_out, on_commits=job.on_commits)
+    return job.counts()

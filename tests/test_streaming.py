@@ -88,3 +88,24 @@ def test_reverted_shas_stream_matches_batch(spark, data_dir, scratch_dir):
     C.start_commit_stream(spark, f"{root}/log_lines.parquet", out, on_commits=hook).awaitTermination()
     C.flush_commit_stream(spark, out, on_commits=hook)
     assert same(D.read_reverted(spark, out), t.reverted)
+
+
+def test_release_counts_from_streams_in_either_order(spark, data_dir, scratch_dir):
+    from shipnotes.operators.release import section_counts
+
+    root = os.path.join(data_dir, "sf0.001")
+    ws = Workspace(spark, root)
+    want = section_counts(ws.report(), ws.plans)
+    lines = read_table(spark, root, "log_lines")
+    n = lines.agg(F.max("line_no")).first()[0]
+    split_files([lines.filter(F.col("line_no") <= n // 2), lines.filter(F.col("line_no") > n // 2)], f"{scratch_dir}/lines")
+    d, i = read_table(spark, root, "pr_details"), read_table(spark, root, "pr_issues")
+    cut = F.lit("2022-01-01 00:00:00").cast("timestamp")
+    split_files([d.filter(F.col("fetched_at") >= cut), d.filter(F.col("fetched_at") < cut)], f"{scratch_dir}/d")
+    split_files([i], f"{scratch_dir}/i")
+    job = D.ReleaseCountsJob(spark, root, f"{scratch_dir}/counts")
+    # commits first, then the PR exports: baselines and reverts arrive before the PRs they affect
+    C.start_commit_stream(spark, f"{scratch_dir}/lines", job.commits_out, files_per_batch=1, on_commits=job.on_commits).awaitTermination()
+    C.flush_commit_stream(spark, job.commits_out, on_commits=job.on_commits)
+    S.start_snapshot_stream(spark, f"{scratch_dir}/d", f"{scratch_dir}/i", job.snapshot_out, files_per_batch=1, on_batch=job.on_snapshot).awaitTermination()
+    assert same(job.counts(), want)
