@@ -163,3 +163,35 @@ def test_writers(spark, ws, tmp_path):
     assert "Bug Fixes (merged)" in text
     doc = write_label_audit_document(spark, root, str(tmp_path / "auditdoc"), as_of=AS_OF)
     assert spark.read.text(doc).count() > 0
+
+
+def test_invalid_latest_details_are_quarantined(spark):
+    from datetime import datetime, timezone
+
+    from shipnotes.sources.pr_exports import build_snapshot, quarantine_rows
+    from shipnotes.sources.tables import SCHEMAS
+
+    def ts(day):
+        return datetime(2020, 1, day, tzinfo=timezone.utc)
+
+    # Made-up fetches: PR 1's newest fetch has an unknown state, PR 2's has no creation
+    # time, PR 3 is valid but its newer fetch is an exact repeat.
+    details = spark.createDataFrame(
+        [
+            (1, "r", 1, "t", "open", False, ts(1), ts(1), None, None, "main", "a", [("wip",)], ts(1)),
+            (1, "r", 1, "t", "merged", False, ts(1), ts(2), None, None, "main", "a", None, ts(2)),
+            (2, "r", 2, "t", "open", None, None, ts(2), None, None, "main", "a", [], ts(3)),
+            (3, "r", 3, "t", "closed", True, ts(1), ts(2), ts(2), "abc", "main", "a", [(None,), ("x",), ("x",)], ts(4)),
+            (3, "r", 3, "t", "closed", True, ts(1), ts(2), ts(2), "abc", "main", "a", [(None,), ("x",), ("x",)], ts(4)),
+        ],
+        SCHEMAS["pr_details"],
+    )
+    issues = spark.createDataFrame(
+        [(10, "r", 1, "b", ts(1)), (20, "r", 2, None, ts(1)), (30, "r", 3, None, ts(1)), (31, "r", 3, "late", ts(5))],
+        SCHEMAS["pr_issues"],
+    )
+    snap = {r.number: r for r in build_snapshot(details, issues).collect()}
+    assert set(snap) == {3}
+    assert snap[3].labels == ["x"] and snap[3].body == "late" and snap[3].draft is True
+    reasons = {r.number: r.reason for r in quarantine_rows(details, issues).collect()}
+    assert reasons == {1: "invalid_state", 2: "null_created_at"}

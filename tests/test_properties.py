@@ -76,3 +76,21 @@ def test_other_repositories_do_not_change_a_repository(spark, data_dir, scratch_
     for a, b in ((full.report(), part.report()), (full.label_actions, part.label_actions)):
         a = a.filter(F.col("repo").isin(keep))
         assert sorted(spark_rows(a), key=repr) == sorted(spark_rows(b), key=repr)
+
+
+def test_snapshot_and_commits_writers(spark, data_dir, scratch_dir):
+    from shipnotes.sources.commit_log import parse_commit_logs, write_commits
+    from shipnotes.sources.pr_exports import detail_state, ingest_pr_exports, invalid_reason, write_snapshot
+
+    root = os.path.join(data_dir, "odd")
+    out = os.path.join(scratch_dir, "snap")
+    write_snapshot(spark, root, out)
+    snap = spark.read.parquet(f"{out}/snapshot")
+    assert sorted(spark_rows(snap), key=repr) == sorted(spark_rows(ingest_pr_exports(spark, root)), key=repr)
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    latest = detail_state(read_table(spark, root, "pr_details"))
+    assert quarantined.filter(F.col("reason") != "null_key").count() == latest.filter(invalid_reason().isNotNull()).count()
+    assert keys(snap).isdisjoint(keys(quarantined.filter(F.col("reason") != "null_key")))
+    commits_out = os.path.join(scratch_dir, "commits")
+    write_commits(spark, root, commits_out)
+    assert spark.read.parquet(commits_out).count() == parse_commit_logs(spark, root).count()
