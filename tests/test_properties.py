@@ -94,3 +94,23 @@ def test_snapshot_and_commits_writers(spark, data_dir, scratch_dir):
     commits_out = os.path.join(scratch_dir, "commits")
     write_commits(spark, root, commits_out)
     assert spark.read.parquet(commits_out).count() == parse_commit_logs(spark, root).count()
+
+
+def test_unrequested_categories_release_their_prs(ws):
+    from shipnotes.operators.release import validate_sections
+
+    requested = validate_sections(["wip_features", "merged_features", "dontknow"])
+    report = ws.report(requested)
+    assert {r.section for r in report.select("section").distinct().collect()} <= set(requested)
+    dontknow = keys(report.filter(F.col("section") == "dontknow"))
+    features = keys(report.filter(F.col("section") == "merged_features"))
+    assert dontknow == keys(ws.surviving) - features
+    assert keys(ws.section("merged_fixes")) - features <= dontknow
+
+
+@pytest.mark.parametrize("bad", [[], ["merged_fixes", "changelog"]])
+def test_section_names_are_validated(bad):
+    from shipnotes.operators.release import validate_sections
+
+    with pytest.raises(ValueError):
+        validate_sections(bad)
