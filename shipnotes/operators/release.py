@@ -152,7 +152,15 @@ def order_key() -> Column:
     return number_text("number")
 
 
-def merged_features(surviving: DataFrame, rules: Rules, group: list[str] | None = None) -> DataFrame:
+def _ranked(rows: DataFrame, group: list[str], order: list, positioned: bool) -> DataFrame:
+    if positioned:
+        return position_within(rows, group, order)
+    return rows.withColumn("position", F.lit(None).cast("int"))
+
+
+def merged_features(
+    surviving: DataFrame, rules: Rules, group: list[str] | None = None, positioned: bool = True
+) -> DataFrame:
     group = group or ["repo"]
     rows = categories(surviving.withColumn("severity_rank", F.lit(None).cast("int")), rules, ("merged_features",))
     rows = rows.select(
@@ -163,7 +171,7 @@ def merged_features(surviving: DataFrame, rules: Rules, group: list[str] | None
         F.lit("-").alias("notes"),
         "rank",
     )
-    return position_within(rows, group, ["rank", order_key()]).drop("rank")
+    return _ranked(rows, group, ["rank", order_key()], positioned).drop("rank")
 
 
 def fix_rows(surviving: DataFrame, rules: Rules, group: list[str] | None = None) -> DataFrame:
@@ -182,10 +190,12 @@ def fix_rows(surviving: DataFrame, rules: Rules, group: list[str] | None = None)
     )
 
 
-def merged_fixes(surviving: DataFrame, rules: Rules, group: list[str] | None = None) -> DataFrame:
+def merged_fixes(
+    surviving: DataFrame, rules: Rules, group: list[str] | None = None, positioned: bool = True
+) -> DataFrame:
     group = group or ["repo"]
     rows = fix_rows(surviving, rules, group).drop("severity_invalid")
-    return position_within(rows, group, ["severity_rank", order_key()])
+    return _ranked(rows, group, ["severity_rank", order_key()], positioned)
 
 
 def dontknow(
@@ -193,10 +203,11 @@ def dontknow(
     rules: Rules,
     sections: tuple[str, ...] | None = None,
     group: list[str] | None = None,
+    positioned: bool = True,
 ) -> DataFrame:
     group = group or ["repo"]
     rows = uncategorized(surviving, rules, sections).select(*group, "number", trimmed_title())
-    return position_within(rows, group, [order_key()])
+    return _ranked(rows, group, [order_key()], positioned)
 
 
 def open_wip(prs: DataFrame, wip_label: str = config.WIP_LABEL) -> DataFrame:
@@ -204,11 +215,11 @@ def open_wip(prs: DataFrame, wip_label: str = config.WIP_LABEL) -> DataFrame:
     return prs.filter((F.col("state") == "open") & has_label("labels", wip_label))
 
 
-def wip_features(open_wip_prs: DataFrame) -> DataFrame:
+def wip_features(open_wip_prs: DataFrame, positioned: bool = True) -> DataFrame:
     rows = open_wip_prs.select(
         "repo", "number", trimmed_title(), F.lit("-").alias("type"), F.lit("-").alias("notes")
     )
-    return position_within(rows, ["repo"], [order_key()])
+    return _ranked(rows, ["repo"], [order_key()], positioned)
 
 
 def age_bucket(as_of, created: Column | str = "created_at") -> tuple[Column, Column]:
@@ -222,12 +233,12 @@ def age_bucket(as_of, created: Column | str = "created_at") -> tuple[Column, Col
     return bucket, note
 
 
-def old_prs(open_wip_prs: DataFrame, as_of) -> DataFrame:
+def old_prs(open_wip_prs: DataFrame, as_of, positioned: bool = True) -> DataFrame:
     bucket, note = age_bucket(as_of)
     rows = open_wip_prs.select(
         "repo", "number", trimmed_title(), bucket.alias("type"), note.alias("notes")
     ).filter(F.col("type").isNotNull())
-    return position_within(rows, ["repo"], ["notes", order_key()])
+    return _ranked(rows, ["repo"], ["notes", order_key()], positioned)
 
 
 REPORT_COLUMNS = ["repo", "section", "position", "number", "title", "type", "notes", "severity"]

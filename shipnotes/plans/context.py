@@ -120,23 +120,29 @@ class Workspace:
     def open_wip(self) -> DataFrame:
         return materialize(R.open_wip(self.open_prs))
 
-    def section(self, name: str, sections: tuple[str, ...] | None = None) -> DataFrame:
-        """One release-note section; ``sections`` limits which categories claim PRs."""
+    def section(
+        self, name: str, sections: tuple[str, ...] | None = None, positioned: bool = True
+    ) -> DataFrame:
+        """One release-note section; ``sections`` limits which categories claim PRs.
+
+        Without ``positioned`` the rows carry a null position, which is all a
+        count needs and skips the ranking.
+        """
         if name == "wip_features":
-            return R.wip_features(self.open_wip)
+            return R.wip_features(self.open_wip, positioned)
         if name == "old_prs":
-            return R.old_prs(self.open_wip, self.as_of)
+            return R.old_prs(self.open_wip, self.as_of, positioned)
         if name == "merged_features":
-            return R.merged_features(self.surviving, self.rules)
+            return R.merged_features(self.surviving, self.rules, positioned=positioned)
         if name == "merged_fixes":
-            return R.merged_fixes(self.surviving, self.rules)
+            return R.merged_fixes(self.surviving, self.rules, positioned=positioned)
         if name == "dontknow":
             claimed = None if sections is None else tuple(s for s in sections if s in config.MERGED_SECTIONS)
-            return R.dontknow(self.surviving, self.rules, claimed)
+            return R.dontknow(self.surviving, self.rules, claimed, positioned=positioned)
         raise ValueError(f"unknown section {name}")
 
-    def report(self, sections: tuple[str, ...] = config.SECTIONS) -> DataFrame:
-        parts = [R.as_report_rows(self.section(s, sections), s) for s in sections]
+    def report(self, sections: tuple[str, ...] = config.SECTIONS, positioned: bool = True) -> DataFrame:
+        parts = [R.as_report_rows(self.section(s, sections, positioned), s) for s in sections]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

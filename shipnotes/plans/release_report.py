@@ -124,7 +124,7 @@ def release_report_sections(
 def release_counts(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Rows per release-note section and planned repo, zeros included."""
     ws = Workspace(spark, root, as_of=as_of)
-    return R.section_counts(ws.report(), ws.plans)
+    return R.section_counts(ws.report(positioned=False), ws.plans)
 
 
 def write_release_report(
