@@ -410,3 +410,51 @@ FROM snapshot s LEFT JOIN (
   FROM label_actions GROUP BY repo, number
 ) a USING (repo, number)""",
 )
+
+AUDIT_AFTER_APPLY_SQL = with_blocks(
+    ["audit"],
+    f""", _applied AS (
+  SELECT s.repo, s.number,
+    list_sort(list_distinct(list_filter(list_concat(s.labels, coalesce(a.adds, [])),
+      lambda x: NOT list_contains(coalesce(a.removes, []), x)))) AS new_labels
+  FROM snapshot s LEFT JOIN (
+    SELECT repo, number, list(label) FILTER (WHERE action = 'add') AS adds,
+           list(label) FILTER (WHERE action = 'remove') AS removes
+    FROM label_actions GROUP BY repo, number
+  ) a USING (repo, number)
+),
+_ev2 AS (
+  SELECT p.repo, p.number, {_tick("t.checkbox_text").replace("s.body", "p.body")} AS ticked,
+         list_contains(n.new_labels, t.label) AS labelled
+  FROM population p JOIN _applied n USING (repo, number) CROSS JOIN type_rules t
+),
+_c2 AS (
+  SELECT repo, number,
+         count(*) FILTER (WHERE ticked) AS n_ticked,
+         count(*) FILTER (WHERE labelled) AS n_labelled,
+         count(*) FILTER (WHERE ticked AND labelled) AS n_both
+  FROM _ev2 GROUP BY repo, number
+)
+SELECT repo,
+  CASE WHEN n_both = 1 THEN 'matched'
+       WHEN n_ticked > 1 OR n_labelled > 1 THEN 'too_many'
+       WHEN n_ticked = 1 AND n_labelled = 1 THEN 'conflict'
+       WHEN n_labelled = 1 THEN 'label_only'
+       WHEN n_ticked = 1 THEN 'add_label'
+       ELSE 'missing' END AS verdict,
+  count(*) AS n
+FROM _c2 GROUP BY 1, 2""",
+)
+
+RELEASE_REPORT_SECTIONS_SQL = with_blocks(
+    ["sections"],
+    f""", _feature_labels AS (SELECT list(label) AS l FROM category_rules WHERE section = 'merged_features'),
+_dk AS (
+  SELECT repo, number, {_strip("title")} AS title,
+         CAST(row_number() OVER (PARTITION BY repo ORDER BY CAST(number AS VARCHAR)) AS INT) AS position
+  FROM surviving s WHERE NOT list_has_any(s.labels, (SELECT l FROM _feature_labels))
+)
+SELECT repo, 'wip_features' AS section, position, number, title, type, notes, NULL::VARCHAR AS severity FROM sec_wip
+UNION ALL SELECT repo, 'merged_features', position, number, title, type, notes, NULL FROM sec_features
+UNION ALL SELECT repo, 'dontknow', position, number, title, NULL, NULL, NULL FROM _dk""",
+)

@@ -46,6 +46,8 @@ CASES = {
     "type_actions": (audit.type_actions, ref.TYPE_ACTIONS_SQL),
     "plan_label_actions": (audit.plan_label_actions, ref.PLAN_LABEL_ACTIONS_SQL),
     "apply_label_actions": (audit.apply_label_actions, ref.APPLY_LABEL_ACTIONS_SQL),
+    "audit_after_apply": (audit.audit_after_apply, ref.AUDIT_AFTER_APPLY_SQL),
+    "release_report_sections": (release.release_report_sections, ref.RELEASE_REPORT_SECTIONS_SQL),
 }
 
 # The dirty sample (nulls, repeated rows and keys) for the steps that clean the input.
