@@ -109,3 +109,21 @@ def test_release_counts_from_streams_in_either_order(spark, data_dir, scratch_di
     C.flush_commit_stream(spark, job.commits_out, on_commits=job.on_commits)
     S.start_snapshot_stream(spark, f"{scratch_dir}/d", f"{scratch_dir}/i", job.snapshot_out, files_per_batch=1, on_batch=job.on_snapshot).awaitTermination()
     assert same(job.counts(), want)
+
+
+def test_verdict_stream_follows_prs_out_of_the_population(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    ws = Workspace(spark, root)
+    d, i = read_table(spark, root, "pr_details"), read_table(spark, root, "pr_issues")
+    cut = F.lit("2022-01-01 00:00:00").cast("timestamp")
+    # older fetches first: many PRs are open there and closed (or merged long ago) later
+    split_files([d.filter(F.col("fetched_at") < cut), d.filter(F.col("fetched_at") >= cut)], f"{scratch_dir}/d")
+    split_files([i.filter(F.col("fetched_at") < cut), i.filter(F.col("fetched_at") >= cut)], f"{scratch_dir}/i")
+    out = f"{scratch_dir}/verdicts"
+    S.start_snapshot_stream(
+        spark, f"{scratch_dir}/d", f"{scratch_dir}/i", out, files_per_batch=1, on_batch=D.verdict_hook(ws, out)
+    ).awaitTermination()
+    first = spark.read.parquet(f"{out}/verdicts/batch=0").filter(F.col("verdict").isNotNull()).select("repo", "number")
+    final = D.read_verdicts(spark, out)
+    assert first.exceptAll(final.select("repo", "number")).count() > 0
+    assert same(final, ws.verdicts.select("repo", "number", "verdict", "ticked_label"))
