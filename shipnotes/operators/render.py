@@ -261,4 +261,4 @@ def audit_document_lines(
 def write_documents(lines: DataFrame, path: str) -> None:
     """Write ``repo=<name>/part-*`` text files whose parts, in name order, are each document."""
     ordered = lines.repartitionByRange("repo", "key").sortWithinPartitions("repo", "key")
-    ordered.select("repo", "text").write.mode("overwrite").partitionBy("repo").text(path)
+    ordered.select("repo", "text").write.partitionBy("repo").text(path)

@@ -181,7 +181,7 @@ def pr_export_quality(spark: SparkSession, root: str) -> DataFrame:
 def write_pr_export_quality(spark: SparkSession, root: str, snapshot_dir: str) -> str:
     """Write the export profile beside the PR snapshot, as ``<snapshot_dir>/export_quality``."""
     out = f"{snapshot_dir.rstrip('/')}/export_quality"
-    pr_export_quality(spark, root).write.mode("overwrite").parquet(out)
+    pr_export_quality(spark, root).write.parquet(out)
     return out
 
 

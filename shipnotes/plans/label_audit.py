@@ -126,13 +126,13 @@ def write_label_audit(
     paths = {}
     for name, df in ws.audit_tables().items():
         p = f"{out.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(p)
+        df.write.parquet(p)
         paths[name] = p
     p = f"{out.rstrip('/')}/audit_counts"
-    ws.audit_counts().write.mode("overwrite").parquet(p)
+    ws.audit_counts().write.parquet(p)
     paths["audit_counts"] = p
     p = f"{out.rstrip('/')}/label_actions"
-    ws.label_actions.write.mode("overwrite").parquet(p)
+    ws.label_actions.write.parquet(p)
     paths["label_actions"] = p
     return paths
 
@@ -141,7 +141,7 @@ def write_applied_snapshot(
     spark: SparkSession, root: str, out: str, as_of: datetime = config.DEFAULT_AS_OF
 ) -> str:
     """Write the PR snapshot with the planned label changes applied to ``out``."""
-    Workspace(spark, root, as_of=as_of).applied.write.mode("overwrite").parquet(out)
+    Workspace(spark, root, as_of=as_of).applied.write.parquet(out)
     return out
 
 
@@ -149,6 +149,6 @@ def write_label_actions(
     spark: SparkSession, root: str, out: str, as_of: datetime = config.DEFAULT_AS_OF
 ) -> str:
     """Write the planned label change set to ``out`` (one row per label to add or remove)."""
-    Workspace(spark, root, as_of=as_of).label_actions.write.mode("overwrite").parquet(out)
+    Workspace(spark, root, as_of=as_of).label_actions.write.parquet(out)
     return out
 

@@ -148,13 +148,13 @@ def write_release_report(
     try:
         for s in requested:
             p = f"{out.rstrip('/')}/{s}"
-            report.filter(F.col("section") == s).drop("section").write.mode("overwrite").parquet(p)
+            report.filter(F.col("section") == s).drop("section").write.parquet(p)
             paths[s] = p
         p = f"{out.rstrip('/')}/section_counts"
-        R.section_counts(report, ws.plans, requested).write.mode("overwrite").parquet(p)
+        R.section_counts(report, ws.plans, requested).write.parquet(p)
         paths["section_counts"] = p
         p = f"{out.rstrip('/')}/unresolved_baselines"
-        ws.cutoffs.filter(~F.col("resolved")).write.mode("overwrite").parquet(p)
+        ws.cutoffs.filter(~F.col("resolved")).write.parquet(p)
         paths["unresolved_baselines"] = p
     finally:
         report.unpersist()

@@ -178,7 +178,7 @@ def parse_commit_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def write_commits(spark: SparkSession, root: str, out: str) -> None:
     """Parse the logs under ``root`` and write the commits table to ``out``."""
-    parse_commit_logs(spark, root).write.mode("overwrite").parquet(out)
+    parse_commit_logs(spark, root).write.parquet(out)
 
 
 def read_git_log_text(spark: SparkSession, path: str) -> DataFrame:

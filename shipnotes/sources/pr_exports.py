@@ -178,11 +178,12 @@ def write_snapshot(spark: SparkSession, root: str, out: str) -> None:
     """Build the snapshot from ``root`` and write it with its quarantine under ``out``.
 
     ``out/snapshot`` holds the snapshot, ``out/quarantine`` the rejected rows.
+    Existing output is never replaced: the write fails if either folder exists.
     """
     t = Tables(spark, root)
     latest = detail_state(t.pr_details)
     snapshot = snapshot_from_state(latest, issue_state(t.pr_issues))
-    snapshot.sortWithinPartitions(*PR_KEY).write.mode("overwrite").parquet(f"{out}/snapshot")
-    quarantine_rows(t.pr_details, t.pr_issues, latest).write.mode("overwrite").parquet(
+    snapshot.sortWithinPartitions(*PR_KEY).write.parquet(f"{out}/snapshot")
+    quarantine_rows(t.pr_details, t.pr_issues, latest).write.parquet(
         f"{out}/quarantine"
     )

@@ -34,28 +34,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shipnotes.sources.commit_log import COMMIT_COLUMNS, DEFAULT_BLOCK_LINES, group_records, parse_records
 from shipnotes.sources.tables import SCHEMAS
-from shipnotes.streaming.paths import batch_dir, stream_path
+from shipnotes.streaming.paths import batch_dir, exists, stream_path, write_batch
 
 _LINE_COLUMNS = ["line_no", "repo", "branch", "line"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _previous_state(spark: SparkSession, out: str, batch_id: int) -> tuple[DataFrame | None, DataFrame | None]:
     """Pending lines and frontiers written by the latest batch before ``batch_id``."""
     for b in range(batch_id - 1, -1, -1):
         d = batch_dir(out, "state", b)
-        if _exists(spark, f"{d}/_DONE"):
+        if exists(spark, f"{d}/_DONE"):
             return spark.read.parquet(f"{d}/pending"), spark.read.parquet(f"{d}/frontier")
     return None, None
 
 
 def _mark_done(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_DONE")
+    write_batch(spark.createDataFrame([(1,)], "done int"), f"{path}/_DONE")
 
 
 def process_lines(
@@ -108,12 +102,12 @@ def _commit_sink(
         pending, frontier = _previous_state(spark, out, batch_id)
         emitted, rest, new_frontier = process_lines(batch, pending, frontier, block_lines)
         path = batch_dir(out, "commits", batch_id)
-        emitted.write.mode("overwrite").parquet(path)
+        write_batch(emitted, path)
         if on_commits is not None:
             on_commits(spark.read.parquet(path), batch_id)
         state = batch_dir(out, "state", batch_id)
-        rest.write.mode("overwrite").parquet(f"{state}/pending")
-        new_frontier.write.mode("overwrite").parquet(f"{state}/frontier")
+        write_batch(rest, f"{state}/pending")
+        write_batch(new_frontier, f"{state}/frontier")
         _mark_done(spark, state)
 
     return sink
@@ -149,14 +143,14 @@ def flush_commit_stream(
 ) -> None:
     """At the end of input, emit the last open record of every branch (once)."""
     final = batch_dir(out, "commits", "final")
-    if _exists(spark, f"{final}/_DONE"):
+    if exists(spark, f"{final}/_DONE"):
         return
     pending, _ = _previous_state(spark, out, _last_batch(spark, out) + 1)
     if pending is None:
         return
     empty = pending.limit(0)
     emitted, _, _ = process_lines(empty, pending, None, block_lines, final=True)
-    emitted.write.mode("overwrite").parquet(final)
+    write_batch(emitted, final)
     if on_commits is not None:
         on_commits(spark.read.parquet(final), -1)
     _mark_done(spark, final)

@@ -39,7 +39,7 @@ from shipnotes.plans.context import Workspace
 from shipnotes.sources.tables import Tables
 from shipnotes.streaming import commits as C
 from shipnotes.streaming import snapshot as S
-from shipnotes.streaming.paths import batch_dir, shared_dir
+from shipnotes.streaming.paths import batch_dir, exists, shared_dir, write_batch
 
 
 def _batch_name(batch_id: int) -> str:
@@ -58,11 +58,11 @@ def revert_hook(spark: SparkSession, plans: DataFrame, tags: DataFrame, out: str
             .select("repo", reverted_sha("message").alias("reverted_sha"), F.to_date("author_local_ts").alias("day"))
             .filter(F.col("reverted_sha").isNotNull())
         )
-        reverts.write.mode("overwrite").parquet(f"{out.rstrip('/')}/reverts/batch={name}")
+        write_batch(reverts, f"{out.rstrip('/')}/reverts/batch={name}")
         base = commits.join(F.broadcast(shas.select("repo", "sha")), ["repo", "sha"], "inner").select(
             "repo", "author_ts"
         )
-        base.write.mode("overwrite").parquet(f"{out.rstrip('/')}/baselines/batch={name}")
+        write_batch(base, f"{out.rstrip('/')}/baselines/batch={name}")
 
     return hook
 
@@ -106,7 +106,7 @@ def verdict_hook(ws: Workspace, out: str):
         v = A.with_verdicts(A.with_evidence(pop, rules)).select("repo", "number", "verdict", "ticked_label")
         keys = changes.select("repo", "number")
         rows = keys.join(v, ["repo", "number"], "left")
-        rows.write.mode("overwrite").parquet(batch_dir(out, "verdicts", batch_id))
+        write_batch(rows, batch_dir(out, "verdicts", batch_id))
 
     return hook
 
@@ -131,12 +131,6 @@ def stream_label_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return read_verdicts(spark, out)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class ReleaseCountsJob:
     """Section counts kept current from a snapshot stream and a commit stream.
 
@@ -158,12 +152,12 @@ class ReleaseCountsJob:
 
     # current state ----------------------------------------------------------
     def _snapshot(self) -> DataFrame | None:
-        if not _exists(self.spark, f"{self.snapshot_out}/changes"):
+        if not exists(self.spark, f"{self.snapshot_out}/changes"):
             return None
         return S.read_snapshot(self.spark, self.snapshot_out).drop("body")
 
     def _cutoffs(self) -> DataFrame:
-        if not _exists(self.spark, f"{self.base}/baselines"):
+        if not exists(self.spark, f"{self.base}/baselines"):
             return self.spark.createDataFrame([], "repo string, cutoff date")
         return (
             self.spark.read.parquet(f"{self.base}/baselines")
@@ -173,7 +167,7 @@ class ReleaseCountsJob:
         )
 
     def _reverted(self) -> DataFrame:
-        if not _exists(self.spark, f"{self.base}/reverts"):
+        if not exists(self.spark, f"{self.base}/reverts"):
             return self.spark.createDataFrame([], "repo string, reverted_sha string")
         return read_reverted(self.spark, self.base)
 
@@ -221,7 +215,7 @@ class ReleaseCountsJob:
 
     def _refresh(self, keys: DataFrame, tag: str) -> None:
         rows = self.contributions(keys, self._snapshot()).withColumn("seq", F.lit(time.time_ns()))
-        rows.write.mode("overwrite").parquet(f"{self.base}/contributions/batch={tag}")
+        write_batch(rows, f"{self.base}/contributions/batch={tag}")
 
     # stream hooks -----------------------------------------------------------
     def on_snapshot(self, changes: DataFrame, batch_id: int) -> None:
@@ -247,7 +241,7 @@ class ReleaseCountsJob:
     def counts(self) -> DataFrame:
         """Current counts per planned repo and section, zeros included."""
         grid = self.plans.select("repo", F.explode(F.array(*[F.lit(s) for s in config.SECTIONS])).alias("section"))
-        if not _exists(self.spark, f"{self.base}/contributions"):
+        if not exists(self.spark, f"{self.base}/contributions"):
             return grid.select("repo", "section", F.lit(0).cast("bigint").alias("n"))
         c = self.spark.read.parquet(f"{self.base}/contributions")
         latest = c.groupBy("repo", "number", "section").agg(F.max(F.struct("seq", "n")).alias("_s"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def stream_path(path: str) -> str:
@@ -27,3 +27,21 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     from shipnotes.config import work_dir
 
     return f"{work_dir(spark).rstrip('/')}/{name}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_batch(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's rows to ``path`` once.
+
+    A replayed batch finds its complete folder (``_SUCCESS``) and writes
+    nothing; its content would be the same. Only a partial folder left by
+    this job's own interrupted write of the same batch is replaced.
+    """
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(path)

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shipnotes.functions.labels import label_names
 from shipnotes.sources.pr_exports import PR_KEY, SNAPSHOT_COLUMNS, VALID_STATES
 from shipnotes.sources.tables import SCHEMAS
-from shipnotes.streaming.paths import batch_dir, stream_path
+from shipnotes.streaming.paths import batch_dir, stream_path, write_batch
 
 _DETAIL_FIELDS = [
     "fetched_at",
@@ -130,7 +130,7 @@ def state_to_quarantine(state: DataFrame) -> DataFrame:
 def _write_changes(out: str, extra: Callable[[DataFrame, int], None] | None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         path = batch_dir(out, "changes", batch_id)
-        batch.write.mode("overwrite").parquet(path)
+        write_batch(batch, path)
         if extra is not None:
             # Read the written changes back rather than recomputing the batch.
             extra(batch.sparkSession.read.parquet(path), batch_id)
@@ -210,7 +210,7 @@ def upsert_pr_snapshot(
     """
     for table, df in (("pr_details", details), ("pr_issues", issues)):
         path = f"{_incoming(store, table)}/batch={batch_name}"
-        df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(path)
+        write_batch(df.select(*SCHEMAS[table].fieldNames()), path)
     start_snapshot_stream(
         spark, _incoming(store, "pr_details"), _incoming(store, "pr_issues"), store
     ).awaitTermination()
