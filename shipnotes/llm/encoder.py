@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -143,8 +144,8 @@ class Encoder:
             self._forget()
         split = [t.split() for t in texts]  # bytes split at ASCII white space alone
         ends = np.cumsum([len(w) for w in split])
-        number = self.words.__getitem__
-        words = np.fromiter((n for w in split for n in map(number, w)), np.int64, int(ends[-1]))
+        numbers = map(self.words.__getitem__, itertools.chain.from_iterable(split))
+        words = np.fromiter(numbers, np.int64, int(ends[-1]))
         if self.words.new:
             self._learn()
         return words, ends
