@@ -28,7 +28,7 @@ from shipnotes.llm.common import table, written
 FREQUENT, ENDINGS = 50_000, 1024
 CLASSES, PASSES = 32, 4
 # Distinct words counted in memory before they are passed on.
-COUNTED = 300_000
+COUNTED = 150_000
 # The item and the class of a text's end.
 END = 0
 
@@ -72,7 +72,7 @@ def as_items(docs: DataFrame, items: Items) -> DataFrame:
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         item, frequent = shared.value.__getitem__, len(shared.value)
-        for b in batches:
+        for b in (b[i : i + 1000] for b in batches for i in range(0, len(b), 1000)):
             found, rare = [], []
             for text in b["text"]:
                 words = tokens(text)

@@ -19,33 +19,41 @@ from shipnotes.llm.license_texts import LICENSES
 # Known digests that are broadcast (about 100 bytes each); beyond them the join is left to Spark.
 BROADCAST_DIGESTS = 50_000
 
-# Lines that only say who holds the copyright.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved\W*$"
-# Spellings that mean the same, as pairs of a pattern and what it becomes.
-SPELLINGS = [
-    (r"\blicence", "license"),
-    (r"\bsub licen[sc]e", "sublicense"),
-    (r"\bnon ?infringement\b", "noninfringement"),
-    (r"\bmerchantibility\b", "merchantability"),
-    (r"\backnowledgement", "acknowledgment"),
-    (r"\bversion (?=\d)|\bv(?=\d)", ""),
-    (r"\bhttps\b", "http"),
-]
+# Spellings that mean the same. All are matched from the start of a word.
+SPELLINGS = {
+    "licence": "license",
+    "sub license": "sublicense",
+    "non infringement": "noninfringement",
+    "merchantibility": "merchantability",
+    "acknowledgement": "acknowledgment",
+    "https": "http",
+    "version ": "",
+    "v1": "1",
+    "v2": "2",
+    "v3": "3",
+    "v4": "4",
+}
+# Lines that only say who holds the copyright, in canonical form.
+COPYRIGHT_LINE = r"^copyright (copyright |\d)|^all rights reserved$"
 
 
 def canonical_lines(text: Column) -> Column:
-    """The canonical text, with its line ends kept; a null text is empty."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, "")
-    text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    for pattern, same in SPELLINGS:
-        text = F.regexp_replace(text, pattern, same)
-    return text
+    """The canonical lines of a text that hold letters or digits; a null text has none."""
+    text = F.lower(F.coalesce(text, F.lit("")))
+    for sign in ("©", "(c) 1", "(c) 2", "copyright (c)"):
+        text = F.replace(text, F.lit(sign), F.lit(" copyright copyright " + sign[-1]))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    # With a space before every word, plain replacement finds the starts of words.
+    text = F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")))
+    for other, usual in SPELLINGS.items():
+        text = F.replace(text, F.lit(" " + other), F.lit(" " + usual))
+    lines = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
+    return F.filter(lines, lambda x: (x != "") & ~x.rlike(COPYRIGHT_LINE))
 
 
-def digest(canonical: Column) -> Column:
-    """The digest of canonical text, wherever its lines break; null if nothing is left of it."""
-    joined = F.trim(F.regexp_replace(canonical, r"\s+", " "))
-    return F.when(joined != "", F.unhex(F.sha2(joined, 256)))
+def digest(lines: Column) -> Column:
+    """The digest of canonical lines, wherever they break; null if there are none."""
+    return F.when(F.size(lines) > 0, F.unhex(F.sha2(F.array_join(lines, " "), 256)))
 
 
 def known_digests(spark: SparkSession, licenses: Iterable[tuple[str, str]] = LICENSES) -> DataFrame:
@@ -68,10 +76,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     if known.count() <= BROADCAST_DIGESTS:
         known = F.broadcast(known)
     docs = docs.drop("license", "notices", "text_digest")
-    lines = docs.select(canonical_lines(F.col("text")).alias("canonical"))
-    lines = lines.select(digest(F.col("canonical")).alias("text_digest"), F.split("canonical", "\n").alias("lines"))
-    lines = lines.filter(F.size("lines") > 0).select("text_digest", F.explode("lines").alias("line"))
-    lines = lines.select("text_digest", digest(F.col("line")).alias("digest")).join(known, "digest")
+    lines = docs.select(canonical_lines(F.col("text")).alias("lines"))
+    lines = lines.select(digest(F.col("lines")).alias("text_digest"), F.explode("lines").alias("line"))
+    lines = lines.select("text_digest", F.unhex(F.sha2("line", 256)).alias("digest")).join(known, "digest")
     # Equal texts hold equal notices, so these are found for each text once.
     notices = lines.groupBy("text_digest").agg(F.sort_array(F.collect_set("license")).alias("notices"))
     notices = written(notices, "license-notices")

@@ -65,12 +65,13 @@ def test_licenses_are_found_whatever_their_spelling(spark):
         (4, "Some words.\n* Licensed under the Apache Licence, version 2.0\nMore words.\nReleased under the MIT License."),
         (5, "We say that it is licensed under the Apache License, Version 2.0."),
         (6, "Copyright 2031 A Holder"), (7, None), (8, ""), (9, "!!!\n\n"), (None, "released under the MIT licence"),
+        (10, "© A Holder\n" + mit.replace("\n", " ").replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")),
     ]
     docs = spark.createDataFrame(texts + texts[:1], "doc_id long, text string").withColumn("license", F.lit("?"))
     got = licenses.scan_licenses(docs, licenses.known_digests(spark)).collect()
     assert len(got) == len(texts) + 1
     found = {r["doc_id"]: (r["license"], r["notices"]) for r in got}
-    assert found[1][0] == found[2][0] == "MIT"
+    assert found[1][0] == found[2][0] == found[10][0] == "MIT"
     assert found[3] == (None, []) and found[4] == (None, ["Apache-2.0", "MIT"]) and found[5] == (None, [])
     assert found[None] == ("MIT", ["MIT"])
     for i in (6, 7, 8, 9):
