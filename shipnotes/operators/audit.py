@@ -48,6 +48,11 @@ def pr_type() -> Column:
     )
 
 
+def as_audited(prs: DataFrame) -> DataFrame:
+    """``prs`` with a trimmed ``title`` and their ``pr_type``."""
+    return prs.withColumn("title", strip("title")).withColumn("pr_type", pr_type())
+
+
 def audit_population(
     prs: DataFrame, plans: DataFrame, cutoffs: DataFrame, n_plans: int | None = None
 ) -> DataFrame:
@@ -66,13 +71,8 @@ def audit_population(
     merged = F.col("merged_at").isNotNull() & F.col("cutoff").isNotNull() & (
         utc_date("merged_at") >= F.col("cutoff")
     )
-    return (
-        prs.join(c, "repo", "inner")
-        .filter((F.col("state") == "open") | merged)
-        .drop("cutoff")
-        .withColumn("title", strip("title"))
-        .withColumn("pr_type", pr_type())
-    )
+    audited = prs.join(c, "repo", "inner").filter((F.col("state") == "open") | merged)
+    return as_audited(audited.drop("cutoff"))
 
 
 def ticked_types(rules: Rules, body: Column | str = "body") -> Column:

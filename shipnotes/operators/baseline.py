@@ -42,6 +42,27 @@ def release_cutoffs(plans: DataFrame, tags: DataFrame, commits: DataFrame) -> Da
     )
 
 
+def unresolved_baselines(plans: DataFrame, cutoffs: DataFrame, commits: DataFrame) -> DataFrame:
+    """The plans without a cutoff, and the first reason that holds.
+
+    ``no_sha_or_tag``: the plan names neither; ``tag_not_found``: it names no
+    commit, and a tag the repo lacks; ``commit_not_in_log``: no log of the repo
+    has the commit; ``bad_date``: the commit has no readable author date.
+    """
+    missing = cutoffs.filter(~F.col("resolved")).select("repo", "sha")
+    logged = commits.join(missing, ["repo", "sha"], "left_semi").select("repo").distinct()
+    out = plans.select("repo", "prev_release_sha", "prev_release_ver").join(missing, "repo")
+    out = out.join(logged.withColumn("_logged", F.lit(True)), "repo", "left")
+    named = F.col("prev_release_sha").isNotNull() | F.col("prev_release_ver").isNotNull()
+    reason = (
+        F.when(~named, "no_sha_or_tag")
+        .when(F.col("sha").isNull(), "tag_not_found")
+        .when(F.col("_logged").isNull(), "commit_not_in_log")
+        .otherwise("bad_date")
+    )
+    return out.withColumn("reason", reason).drop("_logged")
+
+
 def release_tag_dates(tags: DataFrame, commits: DataFrame) -> DataFrame:
     """Every tag with the UTC author time of its commit and whether any log holds it."""
     shas = commits.select("repo", "sha", "author_ts")

@@ -35,11 +35,10 @@ def position_within(
 
     order_cols = [_as_col(c) for c in order]
     keys = [F.col(g) for g in group] + order_cols
-    # The range partitioner samples its input and the offsets read it again,
-    # so the rows are materialised once first.
-    df = materialize(df)
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    local = ranged.withColumn("_part", F.spark_partition_id())
+    # The partition numbers are stored with the rows: planned a second time, the
+    # ranges could be cut elsewhere, and rows and offsets would no longer match.
+    local = materialize(ranged.withColumn("_part", F.spark_partition_id()))
     w = Window.partitionBy("_part", *group).orderBy(*order_cols)
     local = local.withColumn("_local", F.row_number().over(w))
 

@@ -33,7 +33,8 @@ class GridColumn:
 
 
 def _wrap_pattern(width: int) -> str:
-    return rf"\S.{{0,{width - 1}}}(?=\s|$)|\S{{{width}}}"
+    # Only a line feed ends a line (flag d): titles may hold other line separators.
+    return rf"(?d)\S.{{0,{width - 1}}}(?=\s|$)|\S{{{width}}}"
 
 
 def _center(text: Column, width: Column) -> Column:

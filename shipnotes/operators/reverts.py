@@ -68,7 +68,7 @@ def detect_reverts(commits: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return hits.select("repo", "reverted_sha").distinct()
 
 
-def revert_chains(reverts: DataFrame, max_depth: int = 64) -> DataFrame:
+def revert_chains(reverts: DataFrame) -> DataFrame:
     """Resolve reverts of reverts: which named commits stay undone.
 
     ``reverts`` are revert commits ``(repo, sha, reverted_sha)`` of one branch
@@ -79,9 +79,8 @@ def revert_chains(reverts: DataFrame, max_depth: int = 64) -> DataFrame:
     The status is settled bottom-up by depth: a revert that nobody reverts is
     effective (depth 0); a target is known once all the reverts naming it are
     known. Each round is a join of the unsettled edges with the settled
-    statuses, so the work per round is proportional to the unsettled edges;
-    chains are short in practice and ``max_depth`` bounds the rounds, after
-    which whatever is still unsettled (cycles) stays null.
+    statuses, so the work per round is proportional to the unsettled edges.
+    The rounds end when nothing new is settled; what is left are cycles.
     """
     from shipnotes.config import work_dir
 
@@ -105,7 +104,7 @@ def revert_chains(reverts: DataFrame, max_depth: int = 64) -> DataFrame:
     )
     pending = edges
     known = settled
-    for _ in range(max_depth):
+    while True:
         st = known.select("repo", F.col("sha").alias("rev"), F.col("undone").alias("rev_undone"))
         joined = pending.join(st, ["repo", "rev"], "left")
         per_target = joined.groupBy("repo", "target").agg(

@@ -21,7 +21,7 @@ from shipnotes import config
 from shipnotes.config import materialize
 from shipnotes.operators import audit as A
 from shipnotes.operators import release as R
-from shipnotes.operators.baseline import release_cutoffs
+from shipnotes.operators.baseline import release_cutoffs, unresolved_baselines
 from shipnotes.operators.reverts import detect_reverts, is_revert
 from shipnotes.rules import Rules, load_rules
 from shipnotes.sources.commit_log import DEFAULT_BLOCK_LINES, parse_log_lines
@@ -103,6 +103,16 @@ class Workspace:
         """Open PRs of planned repos (no cutoff needed)."""
         return self.planned_prs.filter(F.col("state") == "open")
 
+    @cached_property
+    def open_audited(self) -> DataFrame:
+        """Open PRs as the audit shows them; their drafts and ages need no log or description."""
+        return A.as_audited(self.open_prs)
+
+    @cached_property
+    def unresolved(self) -> DataFrame:
+        """Plans without a cutoff, with the reason."""
+        return unresolved_baselines(self.plans, self.cutoffs, self.commit_index)
+
     @cached_property
     def merged(self) -> DataFrame:
         """PRs merged since their repo's cutoff, computed once."""
@@ -164,11 +174,11 @@ class Workspace:
 
     @cached_property
     def wip_actions(self) -> DataFrame:
-        return A.wip_actions(self.verdicts)
+        return A.wip_actions(self.open_audited)
 
     @cached_property
     def labels_old(self) -> DataFrame:
-        return A.labels_old(self.verdicts, self.as_of)
+        return A.labels_old(self.open_audited, self.as_of)
 
     @cached_property
     def age_actions(self) -> DataFrame:

@@ -127,6 +127,11 @@ def release_counts(spark: SparkSession, root: str, as_of: datetime = config.DEFA
     return R.section_counts(ws.report(positioned=False), ws.plans)
 
 
+def unresolved_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Planned repos whose previous release could not be resolved, with the reason."""
+    return Workspace(spark, root).unresolved
+
+
 def write_release_report(
     spark: SparkSession,
     root: str,
@@ -154,7 +159,7 @@ def write_release_report(
         R.section_counts(report, ws.plans, requested).write.parquet(p)
         paths["section_counts"] = p
         p = f"{out.rstrip('/')}/unresolved_baselines"
-        ws.cutoffs.filter(~F.col("resolved")).write.parquet(p)
+        ws.unresolved.write.parquet(p)
         paths["unresolved_baselines"] = p
     finally:
         report.unpersist()

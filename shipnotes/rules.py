@@ -4,8 +4,7 @@ The three rule tables are fixed-size vocabularies that never grow with the
 data (six type rules, five category labels, seven severities by default).
 They are read once and compiled into literal expressions, so every rule test
 is a plain column expression inside whole-stage code generation rather than a
-join. A table larger than :data:`MAX_RULES` rows is rejected, because it is
-no longer a vocabulary.
+join.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipnotes.sources.tables import Tables
 
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class TypeRule:
@@ -67,25 +64,18 @@ class Rules:
         return dict(self.severities)
 
 
-def _collect(df: DataFrame, name: str) -> list:
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{name} has more than {MAX_RULES} rows; it is not a rule vocabulary")
-    return rows
-
-
 def rules_from_frames(types: DataFrame, categories: DataFrame, severities: DataFrame) -> Rules:
     """Read the three rule tables into a :class:`Rules`."""
     t = sorted(
-        (TypeRule(r["position"], r["label"], r["checkbox_text"]) for r in _collect(types, "type_rules")),
+        (TypeRule(r["position"], r["label"], r["checkbox_text"]) for r in types.collect()),
         key=lambda r: r.position,
     )
     c = [
         CategoryRule(r["label"], r["section"], r["kind"], r["rank"])
-        for r in sorted(_collect(categories, "category_rules"), key=lambda r: r["label"])
+        for r in sorted(categories.collect(), key=lambda r: r["label"])
     ]
     s = tuple(
-        sorted(((r["severity"], r["rank"]) for r in _collect(severities, "severity_ranks")), key=lambda x: x[1])
+        sorted(((r["severity"], r["rank"]) for r in severities.collect()), key=lambda x: x[1])
     )
     return Rules(tuple(t), tuple(c), s)
 

@@ -40,11 +40,11 @@ _LINE_COLUMNS = ["line_no", "repo", "branch", "line"]
 
 
 def _previous_state(spark: SparkSession, out: str, batch_id: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """Pending lines and frontiers written by the latest batch before ``batch_id``."""
+    """Pending lines and frontiers after the latest batch before ``batch_id``, and its flush if any."""
     for b in range(batch_id - 1, -1, -1):
-        d = batch_dir(out, "state", b)
-        if exists(spark, f"{d}/_DONE"):
-            return spark.read.parquet(f"{d}/pending"), spark.read.parquet(f"{d}/frontier")
+        for d in (batch_dir(out, "flushed", b), batch_dir(out, "state", b)):
+            if exists(spark, f"{d}/_DONE"):
+                return spark.read.parquet(f"{d}/pending"), spark.read.parquet(f"{d}/frontier")
     return None, None
 
 
@@ -141,19 +141,30 @@ def flush_commit_stream(
     block_lines: int = DEFAULT_BLOCK_LINES,
     on_commits: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """At the end of input, emit the last open record of every branch (once)."""
-    final = batch_dir(out, "commits", "final")
-    if exists(spark, f"{final}/_DONE"):
-        return
-    pending, _ = _previous_state(spark, out, _last_batch(spark, out) + 1)
-    if pending is None:
+    """At the end of input, emit the last open record of every branch.
+
+    The stream may go on afterwards: the emitted lines count as covered, so
+    copies of them are dropped and later records follow. A flush without new
+    batches since the last one does nothing.
+    """
+    last = _last_batch(spark, out)
+    state = batch_dir(out, "flushed", last)
+    pending, frontier = _previous_state(spark, out, last + 1)
+    if pending is None or exists(spark, f"{state}/_DONE"):
         return
     empty = pending.limit(0)
     emitted, _, _ = process_lines(empty, pending, None, block_lines, final=True)
-    write_batch(emitted, final)
+    # Numbers below zero keep the folders of flushes apart from those of batches.
+    flush = -2 - last
+    path = batch_dir(out, "commits", flush)
+    write_batch(emitted, path)
     if on_commits is not None:
-        on_commits(spark.read.parquet(final), -1)
-    _mark_done(spark, final)
+        on_commits(spark.read.parquet(path), flush)
+    covered = pending.groupBy("repo", "branch").agg((F.max("line_no") + 1).alias("frontier"))
+    covered = covered.unionByName(frontier).groupBy("repo", "branch").agg(F.max("frontier").alias("frontier"))
+    write_batch(empty, f"{state}/pending")
+    write_batch(covered, f"{state}/frontier")
+    _mark_done(spark, state)
 
 
 def _last_batch(spark: SparkSession, out: str) -> int:

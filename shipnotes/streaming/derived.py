@@ -43,7 +43,7 @@ from shipnotes.streaming.paths import batch_dir, exists, shared_dir, write_batch
 
 
 def _batch_name(batch_id: int) -> str:
-    return "final" if batch_id < 0 else str(batch_id)
+    return f"flush{batch_id}" if batch_id < 0 else str(batch_id)
 
 
 def revert_hook(spark: SparkSession, plans: DataFrame, tags: DataFrame, out: str):
