@@ -14,7 +14,7 @@ order; only re-delivered copies come late). Each micro-batch
 
 Batch ``n`` reads the state written by the latest committed batch before it
 and writes ``state/batch=<n>``; emitted commits go to ``commits/batch=<n>``.
-A replayed batch rewrites exactly those folders, so output is never
+A replayed batch finds exactly those folders, so output is never
 duplicated, and the stream's checkpoint resumes a stopped job. When the
 input ends, :func:`flush_commit_stream` emits the still-open last record of
 every branch.
@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shipnotes.sources.commit_log import COMMIT_COLUMNS, DEFAULT_BLOCK_LINES, group_records, parse_records
 from shipnotes.sources.tables import SCHEMAS
-from shipnotes.streaming.paths import batch_dir, exists, stream_path, write_batch
+from shipnotes.streaming.paths import batch_dir, batches, exists, stream_path, write_batch
 
 _LINE_COLUMNS = ["line_no", "repo", "branch", "line"]
 
@@ -147,7 +147,7 @@ def flush_commit_stream(
     copies of them are dropped and later records follow. A flush without new
     batches since the last one does nothing.
     """
-    last = _last_batch(spark, out)
+    last = max(batches(spark, f"{out.rstrip('/')}/state"), default=-1)
     state = batch_dir(out, "flushed", last)
     pending, frontier = _previous_state(spark, out, last + 1)
     if pending is None or exists(spark, f"{state}/_DONE"):
@@ -167,16 +167,6 @@ def flush_commit_stream(
     _mark_done(spark, state)
 
 
-def _last_batch(spark: SparkSession, out: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/state")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return -1
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p) if s.getPath().getName().startswith("batch=")]
-    return max(ids, default=-1)
-
-
 def read_commits(spark: SparkSession, out: str) -> DataFrame:
     """Commits emitted so far (all of them once the stream is flushed)."""
     return spark.read.parquet(f"{out.rstrip('/')}/commits").select(*COMMIT_COLUMNS)

@@ -22,7 +22,6 @@ can be read at any time while the streams run.
 from __future__ import annotations
 
 import threading
-import time
 import uuid
 from datetime import datetime, timedelta
 
@@ -34,12 +33,13 @@ from shipnotes.functions.dates import instant, utc_date
 from shipnotes.functions.labels import has_any_label, has_label
 from shipnotes.operators import audit as A
 from shipnotes.operators.baseline import resolve_release_sha
+from shipnotes.operators.release import per_repo
 from shipnotes.operators.reverts import is_revert, reverted_sha
 from shipnotes.plans.context import Workspace
 from shipnotes.sources.tables import Tables
 from shipnotes.streaming import commits as C
 from shipnotes.streaming import snapshot as S
-from shipnotes.streaming.paths import batch_dir, exists, shared_dir, write_batch
+from shipnotes.streaming.paths import batch_dir, batches, compact, exists, read_latest, shared_dir, write_batch
 
 
 def _batch_name(batch_id: int) -> str:
@@ -49,17 +49,18 @@ def _batch_name(batch_id: int) -> str:
 def revert_hook(spark: SparkSession, plans: DataFrame, tags: DataFrame, out: str):
     """A commit hook that records revert candidates and baseline dates of each batch."""
     shas = resolve_release_sha(plans, tags).filter(F.col("sha").isNotNull()).persist()
+    n_plans = plans.count()
 
     def hook(commits: DataFrame, batch_id: int) -> None:
         name = _batch_name(batch_id)
         reverts = (
             commits.filter(is_revert("title"))
-            .join(F.broadcast(plans.select("repo", "branch")), ["repo", "branch"], "inner")
+            .join(per_repo(plans.select("repo", "branch"), n_plans), ["repo", "branch"], "inner")
             .select("repo", reverted_sha("message").alias("reverted_sha"), F.to_date("author_local_ts").alias("day"))
             .filter(F.col("reverted_sha").isNotNull())
         )
         write_batch(reverts, f"{out.rstrip('/')}/reverts/batch={name}")
-        base = commits.join(F.broadcast(shas.select("repo", "sha")), ["repo", "sha"], "inner").select(
+        base = commits.join(per_repo(shas.select("repo", "sha"), n_plans), ["repo", "sha"], "inner").select(
             "repo", "author_ts"
         )
         write_batch(base, f"{out.rstrip('/')}/baselines/batch={name}")
@@ -107,13 +108,14 @@ def verdict_hook(ws: Workspace, out: str):
         keys = changes.select("repo", "number")
         rows = keys.join(v, ["repo", "number"], "left")
         write_batch(rows, batch_dir(out, "verdicts", batch_id))
+        compact(changes.sparkSession, out, "verdicts", ["repo", "number"], batch_id)
 
     return hook
 
 
 def read_verdicts(spark: SparkSession, out: str) -> DataFrame:
     """Current verdicts: the latest decision per PR, tombstones left out."""
-    latest = S.latest_change(spark.read.parquet(f"{out.rstrip('/')}/verdicts"), ["repo", "number"])
+    latest = read_latest(spark, out, "verdicts", ["repo", "number"])
     return latest.filter(F.col("verdict").isNotNull()).select("repo", "number", "verdict", "ticked_label")
 
 
@@ -131,6 +133,9 @@ def stream_label_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return read_verdicts(spark, out)
 
 
+CONTRIBUTION_KEY = ["repo", "number", "section"]
+
+
 class ReleaseCountsJob:
     """Section counts kept current from a snapshot stream and a commit stream.
 
@@ -172,15 +177,9 @@ class ReleaseCountsJob:
         return read_reverted(self.spark, self.base)
 
     # contributions ----------------------------------------------------------
-    def contributions(self, keys: DataFrame, prs: DataFrame | None) -> DataFrame:
+    def contributions(self, keys: DataFrame, prs: DataFrame) -> DataFrame:
         """``(repo, number, section, n)`` for each key: five rows, zeros included."""
-        keys = keys.select("repo", "number").distinct()
-        if prs is None:
-            joined = keys.withColumn("state", F.lit(None).cast("string"))
-            for c, t in (("labels", "array<string>"), ("created_at", "timestamp"), ("merged_at", "timestamp"), ("merge_commit_sha", "string")):
-                joined = joined.withColumn(c, F.lit(None).cast(t))
-        else:
-            joined = keys.join(prs, ["repo", "number"], "left")
+        joined = keys.select("repo", "number").distinct().join(prs, ["repo", "number"], "left")
         planned = joined.join(self.plans.withColumn("_planned", F.lit(True)), "repo", "left")
         cut = self._cutoffs()
         rev = self._reverted().select("repo", F.col("reverted_sha").alias("merge_commit_sha"), F.lit(True).alias("_rev")).distinct()
@@ -213,14 +212,17 @@ class ReleaseCountsJob:
         )
         return df.select("repo", "number", F.inline(rows))
 
-    def _refresh(self, keys: DataFrame, tag: str) -> None:
-        rows = self.contributions(keys, self._snapshot()).withColumn("seq", F.lit(time.time_ns()))
-        write_batch(rows, f"{self.base}/contributions/batch={tag}")
+    def _refresh(self, keys: DataFrame, prs: DataFrame) -> None:
+        """Store the contributions of ``keys`` as the next batch; a replay stores the same values again."""
+        batch_id = max(batches(self.spark, f"{self.base}/contributions"), default=-1) + 1
+        write_batch(self.contributions(keys, prs), batch_dir(self.base, "contributions", batch_id))
+        compact(self.spark, self.base, "contributions", CONTRIBUTION_KEY, batch_id)
 
     # stream hooks -----------------------------------------------------------
     def on_snapshot(self, changes: DataFrame, batch_id: int) -> None:
         with self.lock:
-            self._refresh(changes.select("repo", "number"), f"s{batch_id}")
+            # The batch holds the whole new state of its PRs, so the snapshot is not read.
+            self._refresh(changes.select("repo", "number"), S.state_to_snapshot(changes).drop("body"))
 
     def on_commits(self, commits: DataFrame, batch_id: int) -> None:
         with self.lock:
@@ -236,16 +238,15 @@ class ReleaseCountsJob:
             affected = prs.join(new_base, "repo", "left_semi").select("repo", "number").unionByName(
                 prs.join(targets, ["repo", "merge_commit_sha"], "left_semi").select("repo", "number")
             )
-            self._refresh(affected, f"c{name}")
+            self._refresh(affected, prs)
 
     def counts(self) -> DataFrame:
         """Current counts per planned repo and section, zeros included."""
         grid = self.plans.select("repo", F.explode(F.array(*[F.lit(s) for s in config.SECTIONS])).alias("section"))
         if not exists(self.spark, f"{self.base}/contributions"):
             return grid.select("repo", "section", F.lit(0).cast("bigint").alias("n"))
-        c = self.spark.read.parquet(f"{self.base}/contributions")
-        latest = c.groupBy("repo", "number", "section").agg(F.max(F.struct("seq", "n")).alias("_s"))
-        sums = latest.groupBy("repo", "section").agg(F.sum("_s.n").alias("_n"))
+        latest = read_latest(self.spark, self.base, "contributions", CONTRIBUTION_KEY)
+        sums = latest.groupBy("repo", "section").agg(F.sum("n").alias("_n"))
         return grid.join(sums, ["repo", "section"], "left").select(
             "repo", "section", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n")
         )

@@ -10,9 +10,11 @@ keyed by ``(repo, number)``; Spark's state store keeps the running maxima
 and the checkpoint records which input files are committed, so a stopped
 job resumes where it stopped. Every micro-batch writes the new state of the
 PRs it touched to its own folder of a change log (``changes/batch=<id>``);
-replaying a batch after a failure rewrites the same folder, so nothing is
-written twice. The current snapshot is the latest change per PR, and a PR
-whose latest details row is invalid is listed in the quarantine instead.
+replaying a batch after a failure finds that folder, so nothing is written
+twice. The current snapshot is the latest change per PR, and a PR whose latest
+details row is invalid is listed in the quarantine instead. The log is
+compacted every few batches, so a read covers the last compacted state and the
+few batches after it, however long the stream has run.
 
 The same change log serves batch upserts: :func:`upsert_pr_snapshot` adds
 files to the stream's input folders and runs the stream until it has
@@ -30,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shipnotes.functions.labels import label_names
 from shipnotes.sources.pr_exports import PR_KEY, SNAPSHOT_COLUMNS, VALID_STATES
 from shipnotes.sources.tables import SCHEMAS
-from shipnotes.streaming.paths import batch_dir, stream_path, write_batch
+from shipnotes.streaming.paths import batch_dir, compact, read_latest, stream_path, write_batch
 
 _DETAIL_FIELDS = [
     "fetched_at",
@@ -131,6 +133,7 @@ def _write_changes(out: str, extra: Callable[[DataFrame, int], None] | None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         path = batch_dir(out, "changes", batch_id)
         write_batch(batch, path)
+        compact(batch.sparkSession, out, "changes", PR_KEY, batch_id)
         if extra is not None:
             # Read the written changes back rather than recomputing the batch.
             extra(batch.sparkSession.read.parquet(path), batch_id)
@@ -165,15 +168,7 @@ def start_snapshot_stream(
 
 def current_state(spark: SparkSession, out: str) -> DataFrame:
     """The latest change per PR from the change log."""
-    changes = spark.read.parquet(f"{out.rstrip('/')}/changes")
-    return latest_change(changes, PR_KEY)
-
-
-def latest_change(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the latest batch (as a maximum, so it needs no window)."""
-    rest = [c for c in changes.columns if c not in keys and c != "batch"]
-    best = changes.groupBy(*keys).agg(F.max(F.struct("batch", *rest)).alias("_s"))
-    return best.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in rest])
+    return read_latest(spark, out, "changes", PR_KEY)
 
 
 def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
