@@ -51,16 +51,6 @@ def merged_since_cutoff(prs: DataFrame, cutoffs: DataFrame, n_plans: int | None
     )
 
 
-def merged_between(prs: DataFrame, windows: DataFrame) -> DataFrame:
-    """PRs merged on or after ``start`` and before ``end`` (UTC days) of each window."""
-    day = utc_date("merged_at")
-    return (
-        prs.filter(F.col("merged_at").isNotNull())
-        .join(windows, "repo", "inner")
-        .filter((day >= F.col("start")) & (day < F.col("end")))
-    )
-
-
 def _sha_match(prs: DataFrame, reverted: DataFrame, keys: list[str]) -> Column:
     return reduce(
         lambda a, b: a & b,

@@ -8,9 +8,14 @@ line feeds split lines, so a carriage return stays part of its line.
 
 from __future__ import annotations
 
+import itertools
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipnotes.config import materialize, work_dir
+
 REVERT_PREFIX = 'Revert "'
 REVERT_PHRASE = "This reverts commit "
 
@@ -45,20 +50,14 @@ def revert_commits(commits: DataFrame, with_title: bool = False) -> DataFrame:
     )
 
 
-def window_reverts(
-    commits: DataFrame, windows: DataFrame, start: str = "cutoff", end: str | None = None
-) -> DataFrame:
-    """Revert commits on a window's branch whose local author day is after ``start``.
+def window_reverts(commits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Revert commits on a window's branch whose local author day is after its ``cutoff``.
 
-    ``windows`` carries ``repo``, ``branch`` and the day columns; with ``end``
-    the day must also be on or before it. Null dates are outside every window.
-    Output: the revert columns of :func:`revert_commits`, the title and the window keys.
+    Null dates are outside every window. Output: the revert columns of
+    :func:`revert_commits`, the title and the columns of ``windows``.
     """
-    day = F.to_date(F.col("author_local_ts"))
-    cond = day > F.col(start)
-    if end is not None:
-        cond = cond & (day <= F.col(end))
-    return revert_commits(commits, with_title=True).join(windows, ["repo", "branch"], "inner").filter(cond)
+    reverts = revert_commits(commits, with_title=True).join(windows, ["repo", "branch"], "inner")
+    return reverts.filter(F.to_date("author_local_ts") > F.col("cutoff"))
 
 
 def detect_reverts(commits: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -77,55 +76,36 @@ def revert_chains(reverts: DataFrame) -> DataFrame:
     on a cycle get null.
 
     The status is settled bottom-up by depth: a revert that nobody reverts is
-    effective (depth 0); a target is known once all the reverts naming it are
-    known. Each round is a join of the unsettled edges with the settled
-    statuses, so the work per round is proportional to the unsettled edges.
-    The rounds end when nothing new is settled; what is left are cycles.
+    effective (depth 0); a target is known once a revert naming it is found
+    effective, or all of them are found undone. Each round joins the unsettled
+    edges with the statuses settled in the round before, and keeps the edges
+    whose revert is still unsettled. The rounds end when nothing new is settled;
+    what is left are cycles.
     """
-    from shipnotes.config import work_dir
-
-    work_dir(reverts.sparkSession)
-    edges = (
-        reverts.filter(F.col("reverted_sha").isNotNull())
-        .select("repo", F.col("sha").alias("rev"), F.col("reverted_sha").alias("target"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    targets = edges.groupBy("repo", "target").agg(F.count(F.lit(1)).alias("n_reverts"))
-
-    # status(rev) for revert commits: a revert that is never a target is not
-    # undone, so it is effective.
+    spark = reverts.sparkSession
+    edges = reverts.filter(F.col("reverted_sha").isNotNull())
+    edges = edges.select("repo", F.col("sha").alias("rev"), F.col("reverted_sha").alias("target")).distinct()
+    pending = edges = materialize(edges)
     named = edges.select("repo", F.col("target").alias("rev")).distinct()
-    settled = (
-        edges.select("repo", "rev")
-        .distinct()
-        .join(named, ["repo", "rev"], "left_anti")
-        .select("repo", F.col("rev").alias("sha"), F.lit(False).alias("undone"))
-    )
-    pending = edges
-    known = settled
-    while True:
-        st = known.select("repo", F.col("sha").alias("rev"), F.col("undone").alias("rev_undone"))
-        joined = pending.join(st, ["repo", "rev"], "left")
-        per_target = joined.groupBy("repo", "target").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count("rev_undone").alias("_known"),
-            F.max(F.when(F.col("rev_undone") == F.lit(False), 1).otherwise(0)).alias("_live"),
-        )
-        newly = per_target.filter((F.col("_live") == 1) | (F.col("_known") == F.col("_n"))).select(
-            "repo", F.col("target").alias("sha"), (F.col("_live") == 1).alias("undone")
-        )
-        newly = newly.join(known.select("repo", "sha"), ["repo", "sha"], "left_anti")
-        newly = newly.checkpoint(eager=True)
-        if newly.isEmpty():
+    settled = edges.select("repo", "rev").distinct().join(named, ["repo", "rev"], "left_anti")
+    settled = settled.select("repo", F.col("rev").alias("target"), F.lit(False).alias("undone"))
+
+    statuses = f"{work_dir(spark).rstrip('/')}/revert-statuses-{uuid.uuid4().hex}"
+    for step in itertools.count():
+        path = f"{statuses}/step={step}"
+        settled.write.parquet(path)
+        settled = spark.read.schema("repo string, target string, undone boolean").parquet(path)
+        if settled.isEmpty():
             break
-        known = known.unionByName(newly).checkpoint(eager=True)
-        pending = pending.join(
-            newly.select("repo", F.col("sha").alias("target")), ["repo", "target"], "left_anti"
-        ).checkpoint(eager=True)
-
-    status = known.select("repo", F.col("sha").alias("target"), "undone")
-    return targets.join(status, ["repo", "target"], "left").select(
-        "repo", F.col("target").alias("sha"), F.col("n_reverts").cast("bigint").alias("n_reverts"), "undone"
-    )
-
+        known = settled.select("repo", F.col("target").alias("rev"), F.col("undone").alias("rev_undone"))
+        pending = materialize(pending.join(known, ["repo", "rev"], "left"))
+        live, unknown = F.bool_or(~F.col("rev_undone")), F.bool_or(F.col("rev_undone").isNull())
+        found = pending.groupBy("repo", "target").agg(F.coalesce(live, F.lit(False)).alias("undone"), unknown.alias("_open"))
+        settled = found.filter(F.col("undone") | ~F.col("_open")).drop("_open")
+        pending = pending.filter("rev_undone is null").drop("rev_undone")
+        pending = pending.join(settled.select("repo", "target"), ["repo", "target"], "left_anti")
+
+    status = spark.read.schema("repo string, target string, undone boolean").parquet(statuses)
+    targets = edges.groupBy("repo", "target").agg(F.count(F.lit(1)).alias("n_reverts"))
+    out = targets.join(status, ["repo", "target"], "left")
+    return out.select("repo", F.col("target").alias("sha"), "n_reverts", "undone")

@@ -25,9 +25,20 @@ from shipnotes.operators.baseline import release_cutoffs, unresolved_baselines
 from shipnotes.operators.reverts import detect_reverts, is_revert
 from shipnotes.rules import Rules, load_rules
 from shipnotes.sources.commit_log import DEFAULT_BLOCK_LINES, parse_log_lines
-from shipnotes.sources.pr_exports import build_snapshot
+from shipnotes.sources.pr_exports import (
+    PR_KEY,
+    build_snapshot,
+    detail_state,
+    issue_state,
+    valid_details,
+    with_descriptions,
+)
 from shipnotes.sources.tables import Tables
 
+# Audited PRs whose keys are broadcast (some 50 bytes each) to pick their descriptions while
+# scanning; beyond them the join is left to Spark.
+BROADCAST_PRS = 1_000_000
+
 
 class Workspace:
     """Inputs under one folder and the tables derived from them."""
@@ -38,18 +49,12 @@ class Workspace:
         root: str,
         as_of: datetime = config.DEFAULT_AS_OF,
         block_lines: int = DEFAULT_BLOCK_LINES,
-        snapshot: DataFrame | None = None,
-        commits: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = root
         self.as_of = config.as_utc(as_of)
         self.block_lines = block_lines
         self.tables = Tables(spark, root)
-        if snapshot is not None:
-            self.__dict__["snapshot"] = snapshot
-        if commits is not None:
-            self.__dict__["commits"] = commits
 
     # inputs -----------------------------------------------------------------
     @cached_property
@@ -70,6 +75,14 @@ class Workspace:
     def snapshot(self) -> DataFrame:
         return build_snapshot(self.tables.pr_details, self.tables.pr_issues)
 
+    def _planned(self, df: DataFrame) -> DataFrame:
+        return R.planned(df, self.plans, self.n_plans)
+
+    @cached_property
+    def planned_snapshot(self) -> DataFrame:
+        """The snapshot of planned repos; other repos' exports are dropped before any shuffle."""
+        return build_snapshot(self._planned(self.tables.pr_details), self._planned(self.tables.pr_issues))
+
     @cached_property
     def commits(self) -> DataFrame:
         return parse_log_lines(self.tables.log_lines, self.block_lines)
@@ -77,10 +90,11 @@ class Workspace:
     # release ----------------------------------------------------------------
     @cached_property
     def commit_index(self) -> DataFrame:
-        """Slim commits (no headers or message text) for baselines and revert detection, computed once."""
+        """Slim commits (the author is the only header, and only reverts keep their message) for baselines and revert detection, computed once."""
         return materialize(
             self.commits.select(
                 "repo", "branch", "sha", "author_ts", "author_local_ts", "title",
+                F.try_element_at("headers", F.lit("author")).alias("author"),
                 F.when(is_revert("title"), F.col("message")).alias("message"),
             ).withColumn("message", F.coalesce(F.col("message"), F.lit("")))
         )
@@ -96,7 +110,7 @@ class Workspace:
     @cached_property
     def planned_prs(self) -> DataFrame:
         """Snapshot PRs of planned repos, without their descriptions."""
-        return R.planned(self.snapshot.drop("body"), self.plans, self.n_plans)
+        return self.planned_snapshot.drop("body")
 
     @cached_property
     def open_prs(self) -> DataFrame:
@@ -161,7 +175,13 @@ class Workspace:
     # audit ------------------------------------------------------------------
     @cached_property
     def population(self) -> DataFrame:
-        return A.audit_population(self.snapshot, self.plans, self.cutoffs, self.n_plans)
+        """Audited PRs with their descriptions, which are fetched for these PRs alone."""
+        details = valid_details(detail_state(self._planned(self.tables.pr_details)))
+        audited = materialize(A.audit_population(details, self.plans, self.cutoffs, self.n_plans))
+        keys = audited.select(*PR_KEY)
+        if keys.count() <= BROADCAST_PRS:
+            keys = F.broadcast(keys)
+        return with_descriptions(audited, issue_state(self.tables.pr_issues.join(keys, PR_KEY, "left_semi")))
 
     @cached_property
     def evidence(self) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipnotes import config
+from shipnotes.config import materialize
 from shipnotes.functions.dates import epoch_micros, ntz_epoch_micros
 from shipnotes.functions.labels import has_label
 from shipnotes.operators import quality as Q
 from shipnotes.operators import release as R
-from shipnotes.operators.backfill import release_windows
+from shipnotes.operators.backfill import merged_in_windows, release_windows, reverted_in_windows
 from shipnotes.operators.baseline import release_tag_dates as tag_dates
 from shipnotes.operators.reverts import revert_chains as resolve_chains
 from shipnotes.operators.reverts import revert_commits as reverts_of
@@ -42,13 +43,10 @@ def release_tag_dates(spark: SparkSession, root: str) -> DataFrame:
 def release_report_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Merged sections of the notes for every past release window between version tags."""
     ws = Workspace(spark, root)
-    n_tags = ws.tables.repo_tags.count()
-    windows = R.per_repo(release_windows(tag_dates(ws.tables.repo_tags, ws.commit_index), ws.plans), n_tags)
-    merged = R.merged_between(ws.snapshot, windows.select("repo", "release", "start", "end"))
-    hits = window_reverts(ws.commit_index, windows, start="start", end="end")
-    reverted = hits.filter(F.col("reverted_sha").isNotNull()).select("repo", "release", "reverted_sha").distinct()
-    surviving = R.surviving_prs(merged, reverted, ["repo", "release"])
+    windows = materialize(release_windows(tag_dates(ws.tables.repo_tags, ws.commit_index), ws.plans))
+    merged = merged_in_windows(ws.planned_prs, windows)
     group = ["repo", "release"]
+    surviving = materialize(R.surviving_prs(merged, reverted_in_windows(ws.commit_index, windows), group))
     parts = {
         "merged_features": R.merged_features(surviving, ws.rules, group),
         "merged_fixes": R.merged_fixes(surviving, ws.rules, group),
@@ -241,8 +239,8 @@ def approx_distinct_commit_authors(spark: SparkSession, root: str, rsd: float =
     """Per repo and branch: commits since the previous release and approximate distinct authors."""
     ws = Workspace(spark, root)
     c = R.per_repo(ws.cutoffs.filter("resolved").select("repo", "cutoff"), ws.n_plans)
-    since = ws.commits.join(c, "repo", "inner").filter(F.to_date("author_ts") >= F.col("cutoff"))
+    since = ws.commit_index.join(c, "repo", "inner").filter(F.to_date("author_ts") >= F.col("cutoff"))
     return since.groupBy("repo", "branch").agg(
         F.count(F.lit(1)).alias("n_commits"),
-        F.approx_count_distinct(F.try_element_at(F.col("headers"), F.lit("author")), rsd).alias("approx_authors"),
+        F.approx_count_distinct("author", rsd).alias("approx_authors"),
     )

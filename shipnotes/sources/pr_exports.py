@@ -8,7 +8,7 @@ greatest ``(fetched_at, issue_id)``, and needs both. A chosen details row that
 fails validation is quarantined with a reason instead of entering the snapshot.
 
 Both picks are a per-key maximum, so the result does not depend on the order
-or repetition of input rows; :mod:`shipnotes.sources.snapshot_store` relies on
+or repetition of input rows; :mod:`shipnotes.streaming.snapshot` relies on
 that to merge exports batch by batch.
 """
 
@@ -108,30 +108,26 @@ def invalid_reason() -> Column:
     )
 
 
-def snapshot_from_state(details_latest: DataFrame, issues_latest: DataFrame) -> DataFrame:
-    """Join the latest details and issue rows into snapshot rows (valid details only)."""
-    d = details_latest.filter(invalid_reason().isNull())
+def valid_details(details_latest: DataFrame) -> DataFrame:
+    """The latest details rows that can enter the snapshot; a null draft flag counts as false."""
+    valid = details_latest.filter(invalid_reason().isNull())
+    return valid.withColumn("draft", F.coalesce(F.col("draft"), F.lit(False)))
+
+
+def with_descriptions(prs: DataFrame, issues_latest: DataFrame) -> DataFrame:
+    """``prs`` that have an issue row, with its ``body`` (null: empty) and ``body_fetched_at``."""
     i = issues_latest.select(
         "repo",
         "number",
         F.coalesce(F.col("body"), F.lit("")).alias("body"),
         F.col("fetched_at").alias("body_fetched_at"),
     )
-    return d.join(i, PR_KEY, "inner").select(
-        "repo",
-        "number",
-        "title",
-        "body",
-        "state",
-        F.coalesce(F.col("draft"), F.lit(False)).alias("draft"),
-        "created_at",
-        "merged_at",
-        "merge_commit_sha",
-        "base_ref",
-        "labels",
-        "fetched_at",
-        "body_fetched_at",
-    )
+    return prs.join(i, PR_KEY, "inner")
+
+
+def snapshot_from_state(details_latest: DataFrame, issues_latest: DataFrame) -> DataFrame:
+    """Join the latest details and issue rows into snapshot rows (valid details only)."""
+    return with_descriptions(valid_details(details_latest), issues_latest).select(*SNAPSHOT_COLUMNS)
 
 
 def quarantine_rows(

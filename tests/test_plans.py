@@ -48,6 +48,23 @@ def test_release_notes_never_read_descriptions(spark, data_dir):
     assert all("body" not in line.split("ReadSchema")[1] for line in scans)
 
 
+def test_open_pr_jobs_read_neither_logs_nor_descriptions(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for fn in (LA.labels_old, LA.wip_actions, LA.age_actions):
+        text = plan_text(fn(spark, root))
+        assert "log_lines" not in text and "body:string" not in text, fn.__name__
+
+
+def test_descriptions_are_picked_before_they_are_shuffled(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(Workspace(spark, os.path.join(data_dir, "sf0.001")).population)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scan = text.index("body:string")
+    assert text.rindex("BroadcastHashJoin [repo", 0, scan) > text.rindex("Exchange hashpartitioning(repo", 0, scan), text
+
+
 def test_log_lines_are_shuffled_once(spark, data_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shipnotes.operators.backfill import merged_in_windows, release_windows, reverted_in_windows
 from shipnotes.operators.baseline import release_cutoffs, unresolved_baselines
 from shipnotes.operators.ordering import position_within
 from shipnotes.operators.render import _wrap_pattern
 from shipnotes.operators.reverts import revert_chains
 from shipnotes.streaming import commits as C
+from shipnotes.streaming import paths as P
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
@@ -76,3 +78,42 @@ def test_wrapped_titles_keep_all_text(spark):
     df = spark.createDataFrame([(title,)], "t string")
     lines = df.select(F.regexp_extract_all("t", F.lit(_wrap_pattern(60)), F.lit(0))).first()[0]
     assert "".join(lines).replace(" ", "") == title.replace(" ", "") and max(map(len, lines)) <= 60
+
+
+def test_windows_of_many_releases(spark):
+    # Made-up tags at uneven distances, some on one day, and PRs and reverts of every day.
+    days = sorted((i * i) % 700 for i in range(60))
+    day = "timestamp'2020-01-01' + make_interval(0, 0, 0, d)"
+    tags = spark.createDataFrame([("r", f"1.{i}.0", d) for i, d in enumerate(days)], "repo string, name string, d int")
+    tags = tags.withColumn("author_ts", F.expr(f"{day} + interval 13 hours").cast("timestamp_ntz"))
+    plans = spark.createDataFrame([("r", "main")], "repo string, branch string")
+    windows = release_windows(tags, plans)
+    every = spark.range(720).select(F.lit("r").alias("repo"), F.lit("main").alias("branch"), F.col("id").cast("int").alias("d"))
+    prs = every.select("repo", F.col("d").alias("number"), F.expr(f"{day} + interval 12 hours").alias("merged_at"))
+    commits = every.select(
+        "repo", "branch", F.lit("x").alias("sha"), F.lit('Revert "it"').alias("title"),
+        F.format_string("This reverts commit c%d.", "d").alias("message"),
+        *[F.expr(day).cast("timestamp_ntz").alias(c) for c in ("author_ts", "author_local_ts")],
+    )
+    merged = merged_in_windows(prs, windows)
+    reverted = reverted_in_windows(commits, windows)
+    at = {f"1.{i}.0": d for i, d in enumerate(days)}
+    bounds = [(r["release"], (r["start"] - r["first"]).days, (r["end"] - r["first"]).days)
+              for r in windows.withColumn("first", F.lit("2020-01-01").cast("date")).collect()]
+    assert all(end == at[name] for name, _, end in bounds)
+    assert {(r["release"], r["number"]) for r in merged.collect()} == {(n, d) for n, a, b in bounds for d in range(a, b)}
+    assert {(r["release"], r["reverted_sha"]) for r in reverted.collect()} == {
+        (n, f"c{d}") for n, a, b in bounds for d in range(a + 1, b + 1)
+    }
+
+
+def test_compacted_changes_are_not_read_again(spark, scratch_dir):
+    n = P.COMPACT_EVERY + 2
+    for b in range(n):
+        rows = spark.createDataFrame([(0, b), (b, b)], "k int, v int").distinct()
+        P.write_batch(rows, P.batch_dir(scratch_dir, "changes", b))
+        P.compact(spark, scratch_dir, "changes", ["k"], b)
+    latest = P.read_latest(spark, scratch_dir, "changes", ["k"])
+    assert {r["k"]: r["v"] for r in latest.collect()} == {0: n - 1, **{b: b for b in range(1, n)}}
+    read = {f.split("/")[-2] for f in latest.inputFiles() if "/changes/" in f}
+    assert read == {f"batch={P.COMPACT_EVERY}", f"batch={P.COMPACT_EVERY + 1}"}
