@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipnotes.llm.common import table, written
 
@@ -70,20 +71,23 @@ def as_items(docs: DataFrame, items: Items) -> DataFrame:
     """``docs`` with the ``items`` of each text and its end, and its ``rare`` words, instead of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item, frequent = shared.value.__getitem__, len(shared.value)
-        for b in (b[i : i + 1000] for b in batches for i in range(0, len(b), 1000)):
+        for b in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             found, rare = [], []
-            for text in b["text"]:
+            for text in b.column("text").to_pylist():
                 words = tokens(text)
                 row = np.fromiter(map(item, words), np.int32, len(words))
                 found.append(np.append(row, np.int32(END)))
                 rare.append([words[i].decode() for i in np.flatnonzero(row > frequent)])
-            yield b.drop(columns="text").assign(items=found, rare=rare)
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            lists = [pa.ListArray.from_arrays(ends, np.concatenate(found)), pa.array(rare, pa.list_(pa.string()))]
+            names = [c for c in b.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([*map(b.column, names), *lists], [*names, "items", "rare"])
 
-    kept = docs.drop("text").schema.simpleString()[7:-1]
-    columns = [*(c for c in docs.columns if c != "text"), "text"]
-    return docs.select(*columns).mapInPandas(look_up, f"{kept},items:array<int>,rare:array<string>")
+    lists = {"items": T.ArrayType(T.IntegerType()), "rare": T.ArrayType(T.StringType())}
+    fields = [*docs.drop("text").schema, *(T.StructField(k, v) for k, v in lists.items())]
+    return docs.mapInArrow(look_up, T.StructType(fields))
 
 
 def neighbours(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
@@ -181,8 +185,10 @@ def score_texts(docs: DataFrame, training: str = "training", frequent: int = FRE
     end), ``n_known`` (those that the training texts have), ``train_tokens``,
     ``base_score`` (log10 probability by add-one word counts alone) and ``score``
     (by the class model). A null text is empty, and repeated rows are scored
-    alike. Without training texts every token is unknown.
+    alike. Without training texts every token is unknown. Input columns with the
+    names of the results are replaced.
     """
+    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     training_docs = docs.filter(F.col(training))
     counts = written(word_counts(training_docs), "word-counts")
     ends = training_docs.count()
@@ -192,8 +198,11 @@ def score_texts(docs: DataFrame, training: str = "training", frequent: int = FRE
     items = Items((r["word"].encode(), i) for i, r in enumerate(top, 1))
     own = np.log10(np.array([ends, *(r["n"] for r in top), *[0] * ENDINGS]) + 1.0)
 
-    texts = written(as_items(docs.withColumn("_row", F.monotonically_increasing_id()), items), "items")
-    model = cluster(texts.filter(F.col(training)), len(own))
+    # In a struct, the other columns meet none of the names used here.
+    kept = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    texts = docs.select(F.monotonically_increasing_id().alias("_row"), kept.alias("kept"), "text")
+    texts = written(as_items(texts, items), "items")
+    model = cluster(texts.filter(F.col("kept")[training]), len(own))
 
     # Rare words have their own counts, joined to them wherever they come.
     last = F.expr("crc32(cast(right(word, 2) as binary))")
@@ -228,11 +237,10 @@ def score_texts(docs: DataFrame, training: str = "training", frequent: int = FRE
     )
     words = texts.select("_row", F.explode("rare").alias("word")).join(rare, "word")
     words = words.groupBy("_row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count(F.lit(1)).alias("rare_known"))
-    kept = [c for c in docs.columns if c != "text"]
-    out = texts.select("_row", *kept).join(scored, "_row").join(words, "_row", "left")
+    out = texts.select("_row", "kept").join(scored, "_row").join(words, "_row", "left")
     more = F.coalesce("more", F.lit(0.0))
     return out.select(
-        *kept,
+        "kept.*",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),

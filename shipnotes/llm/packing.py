@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,19 +102,21 @@ def tokenized_pieces(
     ``end_id`` alone.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder()
         for b in batches:
             rows = []
-            for doc, ids in zip(b["doc_id"], encoder.encode(b["text"].tolist())):
+            for row, ids in enumerate(encoder.encode(b.column("text").to_pylist())):
                 ids = np.append(ids, end_id).astype("<u4")
                 for k, at in enumerate(range(0, len(ids), most_tokens)):
                     part = ids[at : at + most_tokens]
-                    rows.append((doc, k, at, len(part), zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+                    rows.append((row, k, at, len(part), zlib.crc32(part)))
+            if rows:
+                row, piece, *rest = (pa.array(x, pa.int64()) for x in zip(*rows))
+                columns = [b.column("doc_id").take(row), piece.cast(pa.int32()), *rest]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, PIECES)
 
 
 def pack(pieces: DataFrame, capacity: Capacity, per_task: int = PIECES_PER_TASK) -> DataFrame:
@@ -127,18 +129,18 @@ def pack(pieces: DataFrame, capacity: Capacity, per_task: int = PIECES_PER_TASK)
     """
     n = max(1, math.ceil(pieces.count() / per_task))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [b for b in batches if len(b)]
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if b.num_rows]
         if rows:
-            b = pd.concat(rows, ignore_index=True)
-            sequence, offset = best_fit(b["length"].to_numpy(), capacity)
-            yield b.assign(
-                doc_id=b["doc_id"].astype("Int64"),
-                sequence_id=sequence + (TaskContext.get().partitionId() << 32),
-                offset=offset,
-            )
-
-    return pieces.repartition(n).mapInPandas(place, PACKED)
+            # Shuffled rows arrive in any order; a fixed one lets a repeated task pack them alike.
+            order = [(c, "ascending") for c in ("doc_id", "piece", "length", "ids_crc32")]
+            packed = pa.Table.from_batches(rows).sort_by(order)
+            sequence, offset = best_fit(packed.column("length").to_numpy(), capacity)
+            sequence += TaskContext.get().partitionId() << 32
+            packed = packed.append_column("sequence_id", pa.array(sequence))
+            yield from packed.append_column("offset", pa.array(offset)).to_batches()
+
+    return pieces.repartition(n).mapInArrow(place, PACKED)
 
 
 def pack_documents(

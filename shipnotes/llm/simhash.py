@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -44,21 +43,21 @@ def fingerprint(text: str | None, words: int) -> int:
     hashes = np.array(
         [xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts, ends[k - 1 :].tolist())], "<u8"
     )
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
+    hashed, ones = hashes.view(np.uint8).reshape(-1, 8), np.zeros(BITS, np.int64)
+    for i in range(0, len(hashed), 1 << 16):  # bounds the memory of very long texts
+        ones += np.unpackbits(hashed[i : i + (1 << 16)], axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    majority = 2 * ones > len(hashes)
     return int(np.packbits(majority, bitorder="little").view("<u8")[0])
 
 
 def with_fingerprints(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id`` and the fingerprint of ``text`` as a signed long, for every row."""
 
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            prints = np.array([fingerprint(t, words) for t in b["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "bits": prints})
+    @F.pandas_udf("bigint")
+    def compute(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.mapInPandas(compute, "doc_id bigint, bits bigint")
+    return docs.select(F.col("doc_id").cast("long"), compute("text").alias("bits"))
 
 
 def block_keys(bits: Column, most_differing: int, prints: int) -> Column:

@@ -34,12 +34,12 @@ def check_base(rows, texts, training):
 def test_counts_match_plain_ones(spark, frequent):
     texts = [None, "", "A b  a\tB c", "ÉÉ éé x y \x1c", "new words only", "a b", "a b", "d " * 5000] * 2
     training = [i % 3 != 1 for i in range(len(texts))]
-    # Columns named like the results' own parts are kept as they are.
-    rows = [(i, t, used, "x") for i, (t, used) in enumerate(zip(texts, training))]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean, word string")
+    # Columns named like parts of the work are kept as they are, those named like results replaced.
+    rows = [(i, t, used, "x", None if i % 2 else 2**62 + i, "y") for i, (t, used) in enumerate(zip(texts, training))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean, word string, items long, score string")
     got = sorted(brown.score_texts(docs, frequent=frequent).collect(), key=lambda r: r["doc_id"])
     check_base(got, texts, training)
-    assert {r["word"] for r in got} == {"x"}
+    assert [(r["word"], r["items"]) for r in got] == [(r[3], r[4]) for r in rows]
     none = brown.score_texts(docs.withColumn("training", F.lit(False)), frequent=frequent).collect()
     assert {(r["n_known"], r["base_score"]) for r in none} == {(0, 0.0)}
     assert brown.score_texts(docs.limit(0)).count() == 0

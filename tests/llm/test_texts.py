@@ -235,3 +235,12 @@ def test_large_repetition_rates(spark):
     p = np.diff(many, prepend=0)
     k = np.arange(len(p))
     assert abs((p * k).sum() - 2000) < 1e-3 and abs((p * (k - 2000) ** 2).sum() - 2000) < 0.1
+
+
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    ids = [None, 2**62 + 1, 2**62 + 3, -(2**61) - 1]
+    docs = spark.createDataFrame([(i, f"text number {k}") for k, i in enumerate(ids)], "doc_id bigint, text string").coalesce(1)
+    packed = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).collect()
+    prints = simhash.with_fingerprints(docs, 4).collect()
+    for found in (packed, prints):
+        assert sorted(str(r["doc_id"]) for r in found) == sorted(map(str, ids))
