@@ -7,12 +7,13 @@ target, or a label that differs from a rule label only by case or spacing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipnotes import config
 from shipnotes.functions.labels import label_names
 from shipnotes.functions.text import remove_whitespace
+from shipnotes.operators.audit import ticked_types
 from shipnotes.operators.reverts import is_revert, reverted_sha
 from shipnotes.rules import Rules
 from shipnotes.sources.pr_exports import VALID_STATES, latest_per_key
@@ -51,17 +52,20 @@ def _fold(text: str) -> str:
     return "".join(ch for ch in text.lower() if not ch.isspace())
 
 
-def label_vocabulary_drift(prs: DataFrame, rules: Rules) -> DataFrame:
-    """Labels that equal a vocabulary entry only after lower-casing and removing whitespace."""
+def canonical_label(label: Column, rules: Rules) -> Column:
+    """The vocabulary entry that ``label`` misses only by case or whitespace, else null."""
     vocab = vocabulary(rules)
     canonical: dict[str, str] = {}
     for w in vocab:
         canonical.setdefault(_fold(w), w)
     folded = F.create_map(*[x for k, v in canonical.items() for x in (F.lit(k), F.lit(v))])
+    return F.when(~label.isin(*vocab), F.try_element_at(folded, F.lower(remove_whitespace(label))))
+
+
+def label_vocabulary_drift(prs: DataFrame, rules: Rules) -> DataFrame:
+    """Labels that equal a vocabulary entry only after lower-casing and removing whitespace."""
     labels = prs.select("repo", "number", F.explode("labels").alias("label"))
-    hits = labels.filter(~F.col("label").isin(*vocab)).withColumn(
-        "canonical", F.try_element_at(folded, F.lower(remove_whitespace("label")))
-    )
+    hits = labels.withColumn("canonical", canonical_label(F.col("label"), rules))
     return (
         hits.filter(F.col("canonical").isNotNull())
         .groupBy("repo", "label", "canonical")
@@ -69,6 +73,23 @@ def label_vocabulary_drift(prs: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def category_hints(prs: DataFrame, rules: Rules) -> DataFrame:
+    """The category labels that misspelt ``labels`` or boxes ticked in ``body`` suggest for each PR."""
+    meant = F.array_compact(F.transform("labels", lambda x: canonical_label(x, rules)))
+    prs = prs.select("repo", "number", meant.alias("_meant"), ticked_types(rules).alias("_ticked"))
+    hints = [
+        F.struct(
+            F.lit(r.label).alias("label"),
+            F.lit(r.section).alias("section"),
+            F.lit(r.kind).alias("kind"),
+            F.array_contains("_meant", r.label).alias("from_label"),
+            F.array_contains("_ticked", r.label).alias("from_checkbox"),
+        )
+        for r in rules.categories
+    ]
+    return prs.select("repo", "number", F.inline(F.array(*hints))).filter("from_label or from_checkbox")
+
+
 def label_change_log(details: DataFrame) -> DataFrame:
     """Label additions and removals per PR between successive fetches.
 

@@ -22,7 +22,7 @@ from shipnotes.config import materialize
 from shipnotes.operators import audit as A
 from shipnotes.operators import release as R
 from shipnotes.operators.baseline import release_cutoffs, unresolved_baselines
-from shipnotes.operators.reverts import detect_reverts, is_revert
+from shipnotes.operators.reverts import detect_reverts
 from shipnotes.rules import Rules, load_rules
 from shipnotes.sources.commit_log import DEFAULT_BLOCK_LINES, parse_log_lines
 from shipnotes.sources.pr_exports import (
@@ -35,7 +35,7 @@ from shipnotes.sources.pr_exports import (
 )
 from shipnotes.sources.tables import Tables
 
-# Audited PRs whose keys are broadcast (some 50 bytes each) to pick their descriptions while
+# PRs whose keys are broadcast (some 50 bytes each) to pick their descriptions while
 # scanning; beyond them the join is left to Spark.
 BROADCAST_PRS = 1_000_000
 
@@ -83,6 +83,11 @@ class Workspace:
         """The snapshot of planned repos; other repos' exports are dropped before any shuffle."""
         return build_snapshot(self._planned(self.tables.pr_details), self._planned(self.tables.pr_issues))
 
+    @cached_property
+    def planned_details(self) -> DataFrame:
+        """The latest details of every PR of planned repos, with or without an issue record."""
+        return detail_state(self._planned(self.tables.pr_details))
+
     @cached_property
     def commits(self) -> DataFrame:
         return parse_log_lines(self.tables.log_lines, self.block_lines)
@@ -90,12 +95,15 @@ class Workspace:
     # release ----------------------------------------------------------------
     @cached_property
     def commit_index(self) -> DataFrame:
-        """Slim commits (the author is the only header, and only reverts keep their message) for baselines and revert detection, computed once."""
+        """Slim commits for baselines and revert detection, computed once.
+
+        The author is the only header, and only commits titled as reverts keep their message.
+        """
         return materialize(
             self.commits.select(
                 "repo", "branch", "sha", "author_ts", "author_local_ts", "title",
                 F.try_element_at("headers", F.lit("author")).alias("author"),
-                F.when(is_revert("title"), F.col("message")).alias("message"),
+                F.when(F.lower("title").startswith("revert"), F.col("message")).alias("message"),
             ).withColumn("message", F.coalesce(F.col("message"), F.lit("")))
         )
 
@@ -173,15 +181,19 @@ class Workspace:
         return out.select(*R.REPORT_COLUMNS)
 
     # audit ------------------------------------------------------------------
-    @cached_property
-    def population(self) -> DataFrame:
-        """Audited PRs with their descriptions, which are fetched for these PRs alone."""
-        details = valid_details(detail_state(self._planned(self.tables.pr_details)))
-        audited = materialize(A.audit_population(details, self.plans, self.cutoffs, self.n_plans))
-        keys = audited.select(*PR_KEY)
+    def described(self, prs: DataFrame) -> DataFrame:
+        """``prs`` that have an issue record, with their descriptions, fetched for them alone."""
+        prs = materialize(prs)
+        keys = prs.select(*PR_KEY)
         if keys.count() <= BROADCAST_PRS:
             keys = F.broadcast(keys)
-        return with_descriptions(audited, issue_state(self.tables.pr_issues.join(keys, PR_KEY, "left_semi")))
+        return with_descriptions(prs, issue_state(self.tables.pr_issues.join(keys, PR_KEY, "left_semi")))
+
+    @cached_property
+    def population(self) -> DataFrame:
+        """Audited PRs with their descriptions."""
+        details = valid_details(self.planned_details)
+        return self.described(A.audit_population(details, self.plans, self.cutoffs, self.n_plans))
 
     @cached_property
     def evidence(self) -> DataFrame:
