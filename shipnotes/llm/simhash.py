@@ -51,13 +51,13 @@ def fingerprint(text: str | None, words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and the fingerprint of ``text`` as a signed long, for every row."""
+    """``doc_id``, a hash of the ``text`` and its fingerprint as a signed long, for every row."""
 
     @F.pandas_udf("bigint")
     def compute(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), compute("text").alias("bits"))
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), compute("text").alias("bits"))
 
 
 def block_keys(bits: Column, most_differing: int, prints: int) -> Column:
@@ -82,7 +82,9 @@ def block_keys(bits: Column, most_differing: int, prints: int) -> Column:
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 4, most_differing: int = 4) -> DataFrame:
-    """Each row's ``doc_id``, ``bits`` and ``component_id``, the least ``doc_id`` it is linked to.
+    """Each row's ``doc_id``, ``text_hash``, ``bits`` and ``component_id``, the least ``doc_id`` it is linked to.
+
+    ``first`` is true for one text of each group, one with that least id.
 
     Documents link if their fingerprints differ in at most ``most_differing``
     bits; groups follow chains of links. Documents with one fingerprint are
@@ -90,7 +92,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, most_differing: int =
     least unless its whole group has none; repeated rows stay repeated.
     """
     prints = written(with_fingerprints(docs, words), "fingerprints")
-    groups = written(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    # Rows without an id come last.
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")
+    groups = written(prints.groupBy("bits").agg(F.min(row).alias("least")), "distinct-fingerprints")
     keyed = groups.select("bits", block_keys(F.col("bits"), most_differing, groups.count()).alias("key"))
     keyed = keyed.select("bits", "key.choice", "key.value")
     other = keyed.select(F.col("bits").alias("other"), "choice", "value")
@@ -100,9 +104,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, most_differing: int =
 
     linked = groups.join(found, groups["bits"] == found["a"], "left")
     linked = linked.select("bits", "least", F.coalesce("b", "bits").alias("root"))
-    least = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = written(linked.join(least, "root").select("bits", "component_id"), "components")
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    least = linked.groupBy("root").agg(F.min("least").alias("least"))
+    named = written(linked.select("bits", "root").join(least, "root").select("bits", "least"), "components")
+    first = row.eqNullSafe(F.col("least"))
+    return prints.join(named, "bits").select(
+        "doc_id", "text_hash", "bits", F.col("least.doc_id").alias("component_id"), first.alias("first")
+    )
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,12 +119,15 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, words: int = 4, most_differing: int = 4) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, that with the least ``doc_id``.
+    """``docs`` with one row of each group of near duplicates, one with the least ``doc_id``.
 
-    Of rows that share that id, one stays. Rows without an id belong to no group
-    and all stay.
+    Rows without an id belong to no group and all stay. Rows that share an id but
+    not their text are judged each on its own.
     """
-    found = near_duplicate_groups(docs.filter("doc_id is not null"), words, most_differing)
-    least = written(found.filter("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    kept = docs.join(least, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.filter("doc_id is not null")
+    found = near_duplicate_groups(named, words, most_differing).filter("first")
+    first = written(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "kept-documents")
+    named = named.withColumn("_text_hash", F.xxhash64("text"))
+    same = (named["doc_id"] == first["_id"]) & (named["_text_hash"] == first["_hash"])
+    kept = named.join(first, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
     return kept.unionByName(docs.filter("doc_id is null"))

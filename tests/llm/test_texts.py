@@ -149,6 +149,14 @@ def test_simhash_groups_match_brute_force(spark):
     assert Counter(kept) == {**dict.fromkeys(group, 1), None: 2}
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    # Made-up texts: number 1 has a copy of text "a", and number 2 two texts of its own.
+    texts = [(1, "a"), (2, "a"), (2, "b b b b b"), (2, "c d e f g"), (2, "b b b b b"), (3, "c d e f g")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts], DOCS)
+    kept = sorted((r["doc_id"], r["text"]) for r in simhash.keep_one(docs).collect())
+    assert kept == [(1, "a"), (2, "b b b b b"), (2, "c d e f g")]
+
+
 @pytest.mark.parametrize("prints", [2, 10**5, 10**7, 10**11])
 def test_close_fingerprints_share_a_key(spark, prints):
     rng = random.Random(prints)
