@@ -1,8 +1,29 @@
-"""Short licences in full, and the notices that stand in for long ones.
+"""Licences in full, and the notices that stand in for them.
 
-Placeholders for the holder's name are left out; copyright lines don't count.
+The long licences are the files of ``standard_licenses``, named by their SPDX
+identifiers. Placeholders for the holder's name are left out of the short ones;
+copyright lines don't count.
 """
 
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
+# The Free Software Foundation has moved, and its licences moved along.
+_ADDRESS = r"51 Franklin St(reet)?, Fifth Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA"
+_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+    "https://fsf.org/",
+]
+# What follows the terms tells how to apply them, and is often left out.
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+_HOW_TO_APPLY = r"\n *ADDENDUM: How to use this License"
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, including without limitation the rights
@@ -88,6 +109,17 @@ misrepresented as being the original software.
 3. This notice may not be removed or altered from any source distribution.
 """
 
+
+def standard_licenses() -> Iterator[tuple[str, str]]:
+    """The SPDX identifier and text of each long licence, in all the forms that it is handed on in."""
+    for file in sorted(files(__package__).joinpath("standard_licenses").iterdir(), key=lambda f: f.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_TERMS_END)
+        forms = {text, terms, terms + end, re.split(_HOW_TO_APPLY, text)[0]}
+        forms |= {re.sub(_ADDRESS, address, form) for form in forms for address in _ADDRESSES}
+        yield from ((file.name.removesuffix(".txt"), form) for form in sorted(forms))
+
+
 # (SPDX identifier, text)
 LICENSES = [
     ("MIT", _MIT_GRANT),
@@ -113,4 +145,5 @@ LICENSES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    *standard_licenses(),
 ]

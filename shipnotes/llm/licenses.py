@@ -33,8 +33,8 @@ SPELLINGS = {
     "v3": "3",
     "v4": "4",
 }
-# Lines that only say who holds the copyright, in canonical form.
-COPYRIGHT_LINE = r"^copyright (copyright |\d)|^all rights reserved$"
+# Lines that only say who holds the copyright, or leave room for it, in canonical form.
+COPYRIGHT_LINE = r"^copyright (copyright |\d|yyyy |year )|^all rights reserved$"
 
 
 def canonical_lines(text: Column) -> Column:

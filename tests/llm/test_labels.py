@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,24 @@ def test_licenses_are_found_whatever_their_spelling(spark):
     assert {r["doc_id"]: r["license"] for r in named} == {i: name for i, (name, _) in enumerate(LICENSES)}
 
 
+def test_long_licenses_are_found_in_full(spark):
+    folder = files("shipnotes.llm") / "standard_licenses"
+    full = {f.name.removesuffix(".txt"): f.read_text() for f in folder.iterdir()}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(full)
+    texts = list(full.items())
+    apache, gpl = full["Apache-2.0"], full["GPL-2.0-only"]
+    texts += [
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 A Holder")),
+        ("Apache-2.0", apache.split("APPENDIX")[0].replace("   ", "")),
+        ("GPL-2.0-only", gpl.split("How to Apply")[0]),
+        ("GPL-2.0-only", gpl.replace("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330").replace("02110-1301", "02111-1307")),
+        (None, apache.replace("perpetual", "revocable")),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    got = licenses.scan_licenses(docs, licenses.known_digests(spark)).collect()
+    assert {r["doc_id"]: r["license"] for r in got} == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     got = language.document_languages(spark, root)
