@@ -16,7 +16,11 @@ from shipnotes.llm.common import table, written
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no language: a text that is null or has no letter."""
-    found = language.identify(docs, language.learn(docs))
+    model = language.learn(docs)
+    if model is None:
+        # Without any label, a text's language can't be named, but it has one if it has letters.
+        return docs.filter(language.has_letters(F.col("text")))
+    found = language.identify(docs, model)
     return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ from importlib.resources import files
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shipnotes.llm import language, licenses, url_rules
 from shipnotes.llm.license_texts import LICENSES
 from shipnotes.llm.url_rules import Rule
@@ -130,3 +131,11 @@ def test_languages_of_odd_rows(spark):
     assert {r["lang_pred"] for r in language.identify(docs, None).collect()} == {"und"}
     one = language.learn(docs.filter("lang = 'en'"))
     assert language.identify(docs, one).filter("lang_pred = 'en'").count() == len(rows) - 3
+
+
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_texts_with_letters_pass_the_language_stage(spark, lang):
+    rows = [(1, "some words", lang), (2, None, lang), (3, "12 $!", lang), (4, "漢字", None), (None, "more words", lang)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert {tuple(r) for r in got} == {rows[0], rows[3], rows[4]} and len(got) == 3
