@@ -3,7 +3,8 @@
 Vectors are rotated at random and reduced to one bit per dimension, with the
 correction factor that makes inner products estimated from the bits unbiased.
 Vectors meet in cells: each is at home in the cell of the nearest of many random
-directions, and visits those of the next nearest. In a cell the estimates
+directions, and visits all those that a vector it links with may well be at home
+in. In a cell the estimates
 decide, and only pairs whose confidence bound reaches the threshold have their
 cosine computed.
 
@@ -27,8 +28,11 @@ from shipnotes.llm.graph import components
 
 # One direction for so many vectors, up to a number that every worker can hold.
 VECTORS_PER_CELL, MOST_CELLS = 256, 4096
-# Cells each vector visits, its home included.
+# Cells each vector visits at least, its home included.
 VISITS = 8
+# Standard deviations by which two linked vectors may differ in how much nearer one
+# direction is than another. Cells within them are visited, so more where there are more.
+REACH = 2.5
 # Vectors at home in a place, and visitors, that one task compares.
 RESIDENTS, VISITORS = 2048, 8192
 # Standard errors of an estimate that the confidence bound allows for.
@@ -58,11 +62,14 @@ class Space:
     def places(self, unit: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The home of each vector, and the places it visits."""
         near = unit @ self.directions.T
-        k = min(VISITS, self.cells)
-        visits = np.argpartition(-near, k - 1, axis=1)[:, :k]
+        k = max(self.cells - VISITS, 0)
         home = near.argmax(axis=1)
+        # Linked vectors are at most sqrt(2 - 2 * cosine) apart, two directions usually sqrt(2).
+        reach = REACH * np.sqrt((2 - 2 * self.cosine) * 2 / self.size)
+        least = np.minimum(near.max(axis=1) - reach, np.partition(near, k, axis=1)[:, k])
+        visits = [np.flatnonzero(n >= x) for n, x in zip(near, least)]
         if self.centres is None:
-            return home, list(visits)
+            return home, visits
         angle = np.arccos(self.cosine)
         away = np.arccos(np.clip(unit @ self.centres.T, -1, 1))
         closest = away.argmin(axis=1)

@@ -73,6 +73,29 @@ def test_dense_groups_match_brute_force(spark, spread):
     assert np.mean([a == b for a, b in zip(got, want)]) > 0.99
 
 
+def pairs_at_the_threshold(n, size=64, cosine=0.9501):
+    rng = np.random.default_rng(3)
+    a, b = rng.standard_normal((2, n, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= np.einsum("ij,ij->i", a, b)[:, None] * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    return a, cosine * a + np.sqrt(1 - cosine**2) * b
+
+
+@pytest.mark.parametrize("cells", [128, 512, 4096])
+def test_linked_vectors_meet_however_many_cells_there_are(cells):
+    space = embeddings.Space(64, cells, 0.95)
+    (home, visits), (other_home, other_visits) = map(space.places, pairs_at_the_threshold(5000))
+    met = [h in w or g in v for h, v, g, w in zip(home, visits, other_home, other_visits)]
+    assert np.mean(met) >= 0.9998
+
+
+def test_table_with_hundreds_of_cells_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_CELL", 16)
+    vectors = [(i, as_float(v)) for i, v in enumerate(np.concatenate(pairs_at_the_threshold(2500)))]
+    assert found(spark, vectors) == plain(vectors)
+
+
 def test_sample_table(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     vectors = [tuple(r) for r in spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding").collect()]
