@@ -145,17 +145,20 @@ class LanguageModel:
 def learn(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Learn from the non-null ``lang`` of ``labelled`` rows with letters in their ``text``.
 
-    Each language is learnt from about ``per_language`` of its rows, chosen by a
-    hash of the text. Returns ``None`` if no row has a language.
+    Each language is learnt from about ``per_language`` of its distinct texts (all if it
+    has no more), chosen by a hash; copies of a text count once. Returns ``None`` if no row
+    has a language.
     """
     labelled = labelled.filter(F.col("lang").isNotNull() & has_letters(F.col("text")))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+    sizes = {r["lang"]: max(r["n"], 1) for r in texts.collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
     found = F.pandas_udf(shares, "struct<found:array<int>,share:array<float>>")("text")
-    sample = labelled.filter(chosen).select("lang", F.xxhash64("text").alias("order"), found.alias("x"))
+    sample = labelled.filter(chosen).groupBy("lang", F.xxhash64("text").alias("order")).agg(F.min("text").alias("text"))
+    sample = sample.select("lang", "order", found.alias("x"))
     languages = sorted(sizes)
     families = sorted({family(x) for x in languages})
     pairs = [p for p in itertools.combinations(languages, 2) if family(p[0]) == family(p[1])]
@@ -175,8 +178,9 @@ def learn(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Langua
     )
     machines = F.explode(F.split(taking_part[F.col("lang")], ",").cast("array<int>"))
     sample = sample.select("lang", "order", "x.found", "x.share", machines.alias("machine"))
-    fitted = sample.groupBy("machine").applyInPandas(fit, "machine int, weights array<double>").collect()
-    weights = np.array([r["weights"] for r in sorted(fitted, key=lambda r: r["machine"])])
+    weights = np.zeros((len(sides), BUCKETS + 1))
+    for r in sample.groupBy("machine").applyInPandas(fit, "machine int, weights array<double>").collect():
+        weights[r["machine"]] = r["weights"]
     kept = np.ascontiguousarray(weights[:, :-1].T, np.float32)
     return LanguageModel(tuple(families), tuple(pairs), tuple(languages), kept, weights[:, -1])
 

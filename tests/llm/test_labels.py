@@ -133,6 +133,14 @@ def test_languages_of_odd_rows(spark):
     assert language.identify(docs, one).filter("lang_pred = 'en'").count() == len(rows) - 3
 
 
+def test_languages_are_learnt_from_few_much_copied_texts(spark):
+    # Made-up texts: thousands of copies of one for each of two related languages.
+    copies = spark.range(6000).selectExpr("if(id % 2 = 0, 'aba bab abba', 'kik kok kuk') AS text", "if(id % 2 = 0, 'nl', 'de') AS lang")
+    more = spark.createDataFrame([("oeo eoe", "fr"), ("ele lel", "es")], "text string, lang string")
+    got = language.identify(copies.union(more), language.learn(copies.union(more)))
+    assert got.filter("lang = lang_pred").count() == 6002
+
+
 @pytest.mark.parametrize("lang", [None, "en"])
 def test_texts_with_letters_pass_the_language_stage(spark, lang):
     rows = [(1, "some words", lang), (2, None, lang), (3, "12 $!", lang), (4, "漢字", None), (None, "more words", lang)]
