@@ -10,7 +10,7 @@ broadcasts when the number of plans is known to be small
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shipnotes import config
 from shipnotes.config import SECTIONS
-from shipnotes.functions.dates import instant, utc_date
+from shipnotes.functions.dates import epoch_micros, instant, utc_date
 from shipnotes.functions.labels import has_any_label, has_label
 from shipnotes.functions.text import number_text, strip
 from shipnotes.operators.ordering import position_within
@@ -27,6 +27,10 @@ from shipnotes.rules import Rules
 # Plans at or below this count are broadcast to the PR tables they filter.
 BROADCAST_PLANS = 200_000
 
+# A PR without exactly one known severity, and its rank: after all others.
+UNMATCHED = "unmatched"
+UNMATCHED_RANK = 99
+
 
 def per_repo(df: DataFrame, n_plans: int | None) -> DataFrame:
     """Hint a per-repository table as a broadcast when its row count is bounded."""
@@ -79,19 +83,18 @@ def severity(rules: Rules, labels: Column | str = "labels") -> tuple[Column, Col
     Severity labels contain ``Severity`` (case-sensitive). Exactly one gives
     its text after the first nine characters; zero or several give
     ``unmatched``. A candidate outside the vocabulary becomes ``unmatched``
-    with rank 99 and is flagged invalid.
+    and is flagged invalid. ``unmatched`` has rank 99, whatever the vocabulary says.
     """
     c = F.col(labels) if isinstance(labels, str) else labels
     sev_labels = F.filter(c, lambda x: x.contains("Severity"))
     candidate = F.when(F.size(sev_labels) == 1, F.substring(F.get(sev_labels, 0), 10, 1 << 30)).otherwise(
-        F.lit("unmatched")
+        F.lit(UNMATCHED)
     )
-    ranks = rules.severity_rank
+    ranks = {k: UNMATCHED_RANK if k == UNMATCHED else v for k, v in rules.severity_rank.items()}
     rank_map = F.create_map(*[x for k, v in ranks.items() for x in (F.lit(k), F.lit(v))])
     rank = F.try_element_at(rank_map, candidate)
-    unmatched_rank = ranks.get("unmatched", 99)
-    sev = F.when(rank.isNotNull(), candidate).otherwise(F.lit("unmatched"))
-    return sev, F.coalesce(rank, F.lit(unmatched_rank)).cast("int"), rank.isNull()
+    sev = F.when(rank.isNotNull(), candidate).otherwise(F.lit(UNMATCHED))
+    return sev, F.coalesce(rank, F.lit(UNMATCHED_RANK)).cast("int"), rank.isNull()
 
 
 def with_severity(prs: DataFrame, rules: Rules) -> DataFrame:
@@ -205,30 +208,41 @@ def open_wip(prs: DataFrame, wip_label: str = config.WIP_LABEL) -> DataFrame:
     return prs.filter((F.col("state") == "open") & has_label("labels", wip_label))
 
 
-def wip_features(open_wip_prs: DataFrame, positioned: bool = True) -> DataFrame:
+def wip_features(open_wip_prs: DataFrame, positioned: bool = True, group: list[str] | None = None) -> DataFrame:
+    group = group or ["repo"]
     rows = open_wip_prs.select(
-        "repo", "number", trimmed_title(), F.lit("-").alias("type"), F.lit("-").alias("notes")
+        *group, "number", trimmed_title(), F.lit("-").alias("type"), F.lit("-").alias("notes")
     )
-    return _ranked(rows, ["repo"], [order_key()], positioned)
+    return _ranked(rows, group, [order_key()], positioned)
 
 
-def age_bucket(as_of, created: Column | str = "created_at") -> tuple[Column, Column]:
-    """``(bucket, note)`` for a creation time: older than 730 days, 365 days, or null."""
+def age_bucket(as_of: datetime | str, created: Column | str = "created_at") -> tuple[Column, Column]:
+    """``(bucket, note)`` for a creation time: older than 730 days, 365 days, or null.
+
+    ``as_of`` is an instant, or the name of a column that has one for each row.
+    """
     c = F.col(created) if isinstance(created, str) else created
-    t = config.as_utc(as_of)
-    very_old = c < instant(t - timedelta(days=730))
-    old = c < instant(t - timedelta(days=365))
+
+    def before(days: int) -> Column:
+        if isinstance(as_of, str):
+            return epoch_micros(c) < epoch_micros(as_of) - days * 86_400_000_000
+        return c < instant(config.as_utc(as_of) - timedelta(days=days))
+
+    very_old, old = before(730), before(365)
     bucket = F.when(very_old, F.lit(config.VERY_OLD_BUCKET)).when(old, F.lit(config.OLD_BUCKET))
     note = F.when(very_old, F.lit(config.VERY_OLD_NOTE)).when(old, F.lit(config.OLD_NOTE))
     return bucket, note
 
 
-def old_prs(open_wip_prs: DataFrame, as_of, positioned: bool = True) -> DataFrame:
+def old_prs(
+    open_wip_prs: DataFrame, as_of: datetime | str, positioned: bool = True, group: list[str] | None = None
+) -> DataFrame:
+    group = group or ["repo"]
     bucket, note = age_bucket(as_of)
     rows = open_wip_prs.select(
-        "repo", "number", trimmed_title(), bucket.alias("type"), note.alias("notes")
+        *group, "number", trimmed_title(), bucket.alias("type"), note.alias("notes")
     ).filter(F.col("type").isNotNull())
-    return _ranked(rows, ["repo"], ["notes", order_key()], positioned)
+    return _ranked(rows, group, ["notes", order_key()], positioned)
 
 
 REPORT_COLUMNS = ["repo", "section", "position", "number", "title", "type", "notes", "severity"]

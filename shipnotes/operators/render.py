@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipnotes.functions.text import number_text
+from shipnotes.operators.release import per_repo
 
 TITLE_WIDTH = 60
 
@@ -65,12 +66,14 @@ def grid_lines(
     block: Column,
     columns: list[GridColumn],
     title_width: int = TITLE_WIDTH,
+    n_groups: int | None = None,
 ) -> DataFrame:
     """Grid lines ``(*group, key, text)`` for ``rows``, ordered by their ``position`` column.
 
     ``block`` is the document block of the table (a column of ``rows`` or of
     the group); parts 1 to 3 of the key are top rules and header, body rows,
-    and the bottom rule.
+    and the bottom rule. ``n_groups`` is the number of groups at most: if it is
+    small, the widths go to the rows, and a group of any size stays where it is.
     """
     cells = []
     for i, c in enumerate(columns):
@@ -93,7 +96,7 @@ def grid_lines(
         ]
     )
     n_lines = F.greatest(*[F.size(f"_c{i}") for i in range(len(columns))]) if len(columns) > 1 else F.size("_c0")
-    body = prepared.join(widths, [*group, "_block"], "inner").select(
+    body = prepared.join(per_repo(widths, n_groups), [*group, "_block"], "inner").select(
         *group, "_block", "position", *[f"_c{i}" for i in range(len(columns))],
         *[f"_w{i}" for i in range(len(columns))],
         F.posexplode(F.sequence(F.lit(0), n_lines - 1)).alias("_sub", "_ignored"),
@@ -178,7 +181,11 @@ _RELEASE_TEXT = {
 
 
 def release_document_lines(
-    report: DataFrame, counts: DataFrame, sections: tuple[str, ...], title_width: int = TITLE_WIDTH
+    report: DataFrame,
+    counts: DataFrame,
+    sections: tuple[str, ...],
+    title_width: int = TITLE_WIDTH,
+    n_plans: int | None = None,
 ) -> DataFrame:
     """Line table of every repo's release-note document from ``release_report`` rows and counts."""
     out = None
@@ -190,7 +197,7 @@ def release_document_lines(
         lead = [F.lit("")] if block == 0 else []
         parts = [
             text_lines(shown, block, 0, [*lead, F.lit(heading), F.lit("")]),
-            grid_lines(report.filter(F.col("section") == s), ["repo"], F.lit(block), cols, title_width),
+            grid_lines(report.filter(F.col("section") == s), ["repo"], F.lit(block), cols, title_width, n_plans),
             text_lines(shown, block, 4, [F.concat(F.col("n").cast("string"), F.lit(" " + footer)), F.lit("")]),
         ]
         if empty == "":
@@ -228,7 +235,7 @@ def audit_positions(table: DataFrame) -> DataFrame:
 
 
 def audit_document_lines(
-    tables: dict[str, DataFrame], counts: DataFrame, title_width: int = TITLE_WIDTH
+    tables: dict[str, DataFrame], counts: DataFrame, title_width: int = TITLE_WIDTH, n_plans: int | None = None
 ) -> DataFrame:
     """Line table of every repo's audit document from the four audit tables and ``audit_counts``."""
     title = F.concat(F.lit("Results of "), F.col("repo"), F.lit(" open PR label trawling"))
@@ -249,7 +256,8 @@ def audit_document_lines(
     for i, (name, heading, footer, tail) in enumerate(_AUDIT_TEXT, start=1):
         n = F.col(count_col[name])
         out = out.unionByName(text_lines(counts, i, 0, [F.lit(t) for t in heading]))
-        out = out.unionByName(grid_lines(audit_positions(tables[name]), ["repo"], F.lit(i), _AUDIT_COLUMNS, title_width))
+        rows = audit_positions(tables[name])
+        out = out.unionByName(grid_lines(rows, ["repo"], F.lit(i), _AUDIT_COLUMNS, title_width, n_plans))
         out = out.unionByName(
             frame_lines(empty_widths(counts.filter(n == 0).select("repo"), i, _AUDIT_COLUMNS), ["repo"], _AUDIT_COLUMNS, empty=True)
         )

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shipnotes.config import materialize
 from shipnotes.operators import activity as A
+from shipnotes.operators import asof
 from shipnotes.operators import changelog as C
 from shipnotes.operators import quality as Q
 from shipnotes.operators import release as R
@@ -53,6 +57,17 @@ def pr_state_history(spark: SparkSession, root: str) -> DataFrame:
     return A.state_history(Tables(spark, root).pr_details)
 
 
+def release_report_as_of(
+    spark: SparkSession, root: str, times: list[datetime] = asof.first_of_months((2016, 2), (2027, 1))
+) -> DataFrame:
+    """The release notes as they stood at each of ``times``, to see how every release grew."""
+    ws = Workspace(spark, root)
+    periods = A.state_history(R.planned(ws.tables.pr_details, ws.plans, ws.n_plans))
+    tags = release_tag_dates(ws.tables.repo_tags, ws.commit_index)
+    days = materialize(asof.release_days(ws.plans, tags, times))
+    return asof.reports_as_of(periods, ws.commit_index, days, times, ws.rules, ws.n_plans)
+
+
 def write_pr_state_history(spark: SparkSession, root: str, out: str) -> str:
     """Write the periods of :func:`pr_state_history` to the new folder ``out``."""
     pr_state_history(spark, root).write.parquet(out)

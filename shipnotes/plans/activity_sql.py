@@ -7,7 +7,7 @@ compare each statement with its Spark job over the same tables.
 from __future__ import annotations
 
 from shipnotes.plans.history_sql import _TAG_DATES, _WS_ALL
-from shipnotes.plans.reference_sql import _strip, with_blocks
+from shipnotes.plans.reference_sql import _SEVERITY, _strip, with_blocks
 
 # For commits c(repo, sha, title): the merged PR behind each.
 _COMMIT_PRS = f"""
@@ -118,7 +118,8 @@ FROM _hints h JOIN sec_dontknow USING (repo, number) JOIN category_rules c ON c.
 GROUP BY h.repo, h.number, h.label, c.section, c.kind""",
 )
 
-PR_STATE_HISTORY_SQL = """WITH _f AS (
+_PERIODS = """
+_f AS (
   SELECT repo, number, fetched_at, {
       'title': title, 'state': state, 'draft': coalesce(draft, false), 'created_at': created_at, 'merged_at': merged_at,
       'merge_commit_sha': merge_commit_sha, 'base_ref': base_ref,
@@ -130,8 +131,82 @@ PR_STATE_HISTORY_SQL = """WITH _f AS (
 _s AS (
   SELECT *, row_number() OVER w AS i, lag(c) OVER w AS before FROM _f WHERE _rn = 1
   WINDOW w AS (PARTITION BY repo, number ORDER BY fetched_at)
+),
+periods AS (
+  SELECT repo, number, fetched_at AS valid_from,
+    lead(fetched_at) OVER (PARTITION BY repo, number ORDER BY fetched_at) AS valid_to,
+    c.title, c.state, c.draft, c.created_at, c.merged_at, c.merge_commit_sha, c.base_ref, c.labels
+  FROM _s WHERE i = 1 OR c IS DISTINCT FROM before
+)"""
+
+PR_STATE_HISTORY_SQL = f"WITH {_PERIODS} SELECT * FROM periods"
+
+# The sections of :data:`reference_sql.SECTIONS_CTE`, for rows that also have a time t.
+RELEASE_REPORT_AS_OF_SQL = with_blocks(
+    ["reverts"],
+    f""", {_TAG_DATES}, {_PERIODS},
+_times AS (SELECT unnest(generate_series(TIMESTAMP '2016-02-01', TIMESTAMP '2027-01-01', INTERVAL 1 MONTH)) AS t),
+_since AS (
+  SELECT p.repo, p.branch, t, (
+    SELECT CAST(max(author_ts) AS DATE) FROM tag_dates g
+    WHERE g.repo = p.repo AND g.author_ts <= t AND regexp_full_match(name, 'v?[0-9]+\\.[0-9]+\\.[0-9]+')
+  ) AS since
+  FROM release_plans p, _times
+),
+_then AS (
+  SELECT s.t, s.since, p.*, {_strip("title")} AS shown_title, CAST(number AS VARCHAR) AS n
+  FROM _since s JOIN periods p ON p.repo = s.repo
+   AND timezone('UTC', valid_from) <= t AND (valid_to IS NULL OR timezone('UTC', valid_to) > t)
+),
+_undone AS (
+  SELECT DISTINCT s.t, r.repo, r.reverted_sha FROM revert_commits r JOIN _since s USING (repo, branch)
+  WHERE r.author_ts <= t AND CAST(r.author_local_ts AS DATE) > since
+),
+_stay AS (
+  SELECT * FROM _then h WHERE CAST(timezone('UTC', merged_at) AS DATE) >= since
+    AND NOT EXISTS (SELECT 1 FROM _undone u WHERE u.t = h.t AND u.repo = h.repo AND u.reverted_sha = h.merge_commit_sha)
+),
+_wip AS (
+  SELECT *, CASE WHEN timezone('UTC', created_at) < t - INTERVAL 730 DAY THEN 'Very old PR'
+    WHEN timezone('UTC', created_at) < t - INTERVAL 365 DAY THEN 'Old PR' END AS age
+  FROM _then WHERE state = 'open' AND list_contains(labels, 'wip')
+),
+_kinds AS (SELECT section, kind, min(rank) AS rank, list(label) AS labels FROM category_rules GROUP BY section, kind),
+_ranked AS (SELECT *, {_SEVERITY} AS candidate FROM _stay),
+_rows AS (
+  SELECT t, repo, 'wip_features' AS section, number, shown_title, '-' AS type, '-' AS notes, NULL AS severity, 0 AS first, n FROM _wip
+  UNION ALL
+  SELECT t, repo, 'old_prs', number, shown_title, age, CASE age WHEN 'Old PR' THEN 'Add label age:1year_plus' ELSE 'Add label age:2years_plus' END,
+    NULL, CASE age WHEN 'Old PR' THEN 1 ELSE 2 END, n FROM _wip WHERE age IS NOT NULL
+  UNION ALL
+  SELECT t, repo, 'merged_features', number, shown_title, kind, '-', NULL, k.rank, n
+  FROM _stay s JOIN _kinds k ON k.section = 'merged_features' AND list_has_any(s.labels, k.labels)
+  UNION ALL
+  SELECT t, repo, 'merged_fixes', number, shown_title, 'Bug Fix', NULL, coalesce(r.severity, 'unmatched'),
+    CASE WHEN r.severity <> 'unmatched' THEN r.rank ELSE 99 END, n
+  FROM _ranked s LEFT JOIN severity_ranks r ON r.severity = candidate
+  WHERE list_has_any(labels, (SELECT list(label) FROM category_rules WHERE section = 'merged_fixes'))
+  UNION ALL
+  SELECT t, repo, 'dontknow', number, shown_title, NULL, NULL, NULL, 0, n
+  FROM _stay WHERE NOT list_has_any(labels, (SELECT list(label) FROM category_rules))
+)
+SELECT timezone('UTC', t) AS as_of, repo, section,
+  CAST(row_number() OVER (PARTITION BY t, repo, section ORDER BY first, n) AS INT) AS position,
+  number, shown_title AS title, type, notes, severity
+FROM _rows""",
+)
+
+
+STREAM_AGE_ACTIONS_SQL = f"""WITH {_PERIODS},
+_due AS (
+  SELECT repo, number, days, min(greatest(valid_from, created_at + to_hours(24 * days))) AS due_at
+  FROM periods, (SELECT unnest([365, 730]) AS days)
+  WHERE state = 'open' AND repo IN (SELECT repo FROM release_plans)
+    AND greatest(valid_from, created_at + to_hours(24 * days)) < coalesce(valid_to, 'infinity')
+    AND greatest(valid_from, created_at + to_hours(24 * days)) < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+  GROUP BY ALL
 )
-SELECT repo, number, fetched_at AS valid_from,
-  lead(fetched_at) OVER (PARTITION BY repo, number ORDER BY fetched_at) AS valid_to,
-  c.title, c.state, c.draft, c.created_at, c.merged_at, c.merge_commit_sha, c.base_ref, c.labels
-FROM _s WHERE i = 1 OR c IS DISTINCT FROM before"""
+SELECT repo, number, 'add' AS action, 'age:2years_plus' AS label, due_at FROM _due WHERE days = 730
+UNION ALL SELECT repo, number, 'remove', 'age:1year_plus', due_at FROM _due WHERE days = 730
+UNION ALL SELECT repo, number, 'add', 'age:1year_plus', due_at FROM _due d WHERE days = 365
+  AND NOT EXISTS (SELECT 1 FROM _due e WHERE e.days = 730 AND e.repo = d.repo AND e.number = d.number AND e.due_at <= d.due_at)"""

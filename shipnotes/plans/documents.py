@@ -29,7 +29,8 @@ def release_notes_document(
     ws = Workspace(spark, root, as_of=as_of)
     report = config.materialize(ws.report(requested))
     counts = R.section_counts(report, ws.plans, requested)
-    return render.release_document_lines(report, counts, requested, title_width).select("repo", "key", "text")
+    lines = render.release_document_lines(report, counts, requested, title_width, ws.n_plans)
+    return lines.select("repo", "key", "text")
 
 
 def label_audit_document(
@@ -38,7 +39,8 @@ def label_audit_document(
     """Line table of every planned repository's label-audit document."""
     ws = Workspace(spark, root, as_of=as_of)
     counts = config.materialize(ws.audit_counts())
-    return render.audit_document_lines(ws.audit_tables(), counts, title_width).select("repo", "key", "text")
+    lines = render.audit_document_lines(ws.audit_tables(), counts, title_width, ws.n_plans)
+    return lines.select("repo", "key", "text")
 
 
 def write_release_notes(spark: SparkSession, root: str, path: str, **kwargs) -> str:

@@ -148,7 +148,7 @@ SEVERITY_CTE = f"""
 _cand AS (SELECT s.*, {_SEVERITY} AS _cand FROM snapshot s),
 pr_severity AS (
   SELECT c.repo, c.number, coalesce(r.severity, 'unmatched') AS severity,
-         coalesce(r.rank, (SELECT rank FROM severity_ranks WHERE severity = 'unmatched'), 99) AS severity_rank,
+         CASE WHEN r.severity <> 'unmatched' THEN r.rank ELSE 99 END AS severity_rank,
          r.severity IS NULL AS severity_invalid
   FROM _cand c LEFT JOIN severity_ranks r ON r.severity = c._cand
 )"""

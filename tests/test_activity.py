@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
+from shipnotes.config import as_utc
 from shipnotes.operators.activity import state_history
+from shipnotes.operators.asof import release_days, reports_as_of
+from shipnotes.operators.baseline import release_tag_dates
 from shipnotes.operators.changelog import commit_prs, undone_commits
 from shipnotes.plans import activity as A
 from shipnotes.plans import activity_sql as AS
+from shipnotes.plans.context import Workspace
 
-EXACT = [n[:-4].lower() for n in dir(AS) if n.endswith("_SQL")]
+EXACT = [n[:-4].lower() for n in dir(AS) if n.endswith("_SQL") and hasattr(A, n[:-4].lower())]
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
@@ -77,6 +83,23 @@ def test_a_condition_that_returns_opens_a_new_period(spark):
     ]
 
 
+def test_later_exports_and_commits_change_no_past_report(spark, data_dir):
+    ws = Workspace(spark, os.path.join(data_dir, "sf0.01"))
+    times = [as_utc(datetime(2021, 7, 14, 5)), as_utc(datetime(2024, 3, 1))]
+    tags = release_tag_dates(ws.tables.repo_tags, ws.commit_index)
+    known = ws.tables.pr_details.filter(F.col("fetched_at") <= times[0])
+    # Commit times are stored as UTC wall clocks.
+    commits = ws.commit_index.filter("author_ts <= timestamp_ntz'2021-07-14 05:00:00'")
+
+    def report(details, commits, times):
+        days = release_days(ws.plans, tags, times)
+        found = reports_as_of(state_history(details), commits, days, times, ws.rules).filter(F.col("as_of") == times[0])
+        return sorted(map(str, found.collect()))
+
+    full = report(ws.tables.pr_details, ws.commit_index, times)
+    assert full == report(known, commits, times[:1]) and len({r.split("section=")[1].split(",")[0] for r in full}) == 5
+
+
 def test_history_is_written(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
     path = A.write_pr_state_history(spark, root, f"{scratch_dir}/history")

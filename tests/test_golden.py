@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from golden import AS_OF, write_tables
+from shipnotes.operators.release import with_severity
 from shipnotes.plans.context import Workspace
+from shipnotes.rules import Rules
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,17 @@ def test_release_sections(ws):
     assert ordered(ws.section("old_prs"), "number", "type") == [(3, "Old PR"), (5, "Old PR")]
 
 
+def test_unmatched_severities_come_last_whatever_the_table_says(spark):
+    rules = Rules((), (), (("Major", 3), ("unmatched", 1)))
+    labels = "VALUES (array('Severity:Major')), (array('Severity:Huge')), (array()) AS t(labels)"
+    rows = with_severity(spark.sql(f"SELECT * FROM {labels}"), rules).collect()
+    assert [(r.severity, r.severity_rank, r.severity_invalid) for r in rows] == [
+        ("Major", 3, False),
+        ("unmatched", 99, True),
+        ("unmatched", 99, False),
+    ]
+
+
 def test_titles_are_trimmed(ws):
     assert {r.title for r in ws.section("dontknow").collect()} == {"Change 100", "Change 99"}
 

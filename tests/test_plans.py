@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from shipnotes.operators.render import GridColumn, grid_lines
 from shipnotes.plans import history as H
 from shipnotes.plans import label_audit as LA
 from shipnotes.plans import release_report as RR
@@ -65,6 +67,17 @@ def test_descriptions_are_picked_before_they_are_shuffled(spark, data_dir):
     assert text.rindex("BroadcastHashJoin [repo", 0, scan) > text.rindex("Exchange hashpartitioning(repo", 0, scan), text
 
 
+def test_document_widths_go_to_the_rows(spark):
+    rows = spark.range(9).selectExpr("'r' repo", "id number", "cast(id AS int) position")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few, many = (plan_text(grid_lines(rows, ["repo"], F.lit(0), [GridColumn("PR", "number")], n_groups=n)) for n in (1, 10**9))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in few and "SortMergeJoin" not in few
+    assert "SortMergeJoin" in many
+
+
 def test_log_lines_are_shuffled_once(spark, data_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
