@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipnotes.functions.dates import utc_date
+from shipnotes.config import as_utc
+from shipnotes.functions.dates import epoch_micros, utc_date
 from shipnotes.functions.labels import has_any_label, label_names
 from shipnotes.operators.backfill import RELEASE_TAG_PATTERN
 from shipnotes.rules import Rules
 from shipnotes.sources.pr_exports import PR_KEY, latest_per_key
 
+DAY_MICROS = 86_400_000_000
 COUNTS = ("opened", "merged", "features", "fixes", "reverts", "releases")
 # What makes up a PR's condition, besides its draft flag and labels.
 CONDITION = ("title", "state", "created_at", "merged_at", "merge_commit_sha", "base_ref")
@@ -66,6 +70,25 @@ def contributors(prs: DataFrame, details: DataFrame, listed: DataFrame, cutoffs:
     return found.select("repo", "author_login", "n_prs", (F.col("_first") >= F.col("cutoff")).alias("first_time"))
 
 
+def merge_chances(prs: DataFrame, as_of: datetime) -> DataFrame:
+    """How likely a PR of each repository is merged by each age in days, at which any was.
+
+    PRs not merged by ``as_of``, open or closed, count as unfinished: they are at risk up to
+    their age then, and nothing is said about later (the Kaplan-Meier estimate). A
+    repository has one row for each age at most, so windows over them stay small.
+    """
+    now = F.lit(round(as_utc(as_of).timestamp() * 1_000_000))
+    created, merged_at = epoch_micros("created_at"), epoch_micros("merged_at")
+    merged = F.coalesce(merged_at < now, F.lit(False))
+    age = F.floor((F.when(merged, merged_at).otherwise(now) - created) / DAY_MICROS)
+    ages = prs.filter(created < now).select("repo", F.greatest(age, F.lit(0)).cast("int").alias("age_days"), merged.alias("merged"))
+    ages = ages.groupBy("repo", "age_days").agg(F.count(F.lit(1)).alias("n"), F.count_if("merged").alias("merged"))
+    by_age = Window.partitionBy("repo").orderBy("age_days")
+    ages = ages.withColumn("at_risk", F.sum("n").over(by_age.rowsBetween(0, Window.unboundedFollowing)))
+    stay = F.product(1 - F.col("merged") / F.col("at_risk")).over(by_age.rowsBetween(Window.unboundedPreceding, 0))
+    return ages.withColumn("share_merged", 1 - stay).filter("merged > 0").select("repo", "age_days", "at_risk", "merged", "share_merged")
+
+
 def state_history(details: DataFrame) -> DataFrame:
     """The periods during which each PR's condition held, from its successive fetches.
 

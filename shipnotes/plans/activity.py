@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shipnotes import config
 from shipnotes.config import materialize
+from shipnotes.functions.labels import has_any_label
 from shipnotes.operators import activity as A
-from shipnotes.operators import asof
+from shipnotes.operators import asof, carried, periods, titles
 from shipnotes.operators import changelog as C
 from shipnotes.operators import quality as Q
 from shipnotes.operators import release as R
 from shipnotes.operators.baseline import release_tag_dates
 from shipnotes.operators.reverts import revert_commits
 from shipnotes.plans.context import Workspace
+from shipnotes.sources.pr_exports import detail_state
 from shipnotes.sources.tables import Tables
+from shipnotes.streaming.paths import shared_dir
 
 
 def release_changelog(spark: SparkSession, root: str) -> DataFrame:
@@ -68,6 +74,41 @@ def release_report_as_of(
     return asof.reports_as_of(periods, ws.commit_index, days, times, ws.rules, ws.n_plans)
 
 
+def reverts_by_title(spark: SparkSession, root: str, least: float = 0.6) -> DataFrame:
+    """The PR that each revert took back, told by the title it quotes."""
+    ws = Workspace(spark, root)
+    return titles.reverts_by_title(revert_commits(ws.commit_index, with_title=True), detail_state(ws.tables.pr_details), least)
+
+
+def time_to_merge(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """How likely a PR of each planned repo is merged by each age, counting unfinished PRs fairly."""
+    return A.merge_chances(Workspace(spark, root).planned_prs, as_of)
+
+
+def contributors_of_period(spark: SparkSession, root: str, months: int = 12, store: str | None = None) -> DataFrame:
+    """Distinct commit authors and commits of the ``months`` up to each month, for every logged repo.
+
+    Monthly summaries are kept in ``store``, by default a new folder under the session's
+    ``spark.checkpoint.dir``. Months that it already has are not computed again.
+    """
+    store = store or shared_dir(spark, f"author-months-{uuid.uuid4().hex}")
+    periods.add_months(Workspace(spark, root).commit_index, store)
+    return periods.authors_of_periods(spark, store, months)
+
+
+def trace_reverts(spark: SparkSession, root: str) -> DataFrame:
+    """Every PR that each revert took back, also PRs that landed together or under another SHA."""
+    ws = Workspace(spark, root)
+    return carried.trace_reverts(ws.commit_index, detail_state(ws.tables.pr_details), ws.tables.commit_prs, ws.surviving)
+
+
+def fixes_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    """For every merged fix, which logged branches hold it, lack it or reverted it."""
+    ws = Workspace(spark, root)
+    fixes = ws.snapshot.filter(F.col("merged_at").isNotNull() & has_any_label("labels", ws.rules.category_labels(("merged_fixes",))))
+    return carried.fixes_by_branch(fixes, ws.commit_index, detail_state(ws.tables.pr_details), ws.tables.commit_prs)
+
+
 def write_pr_state_history(spark: SparkSession, root: str, out: str) -> str:
     """Write the periods of :func:`pr_state_history` to the new folder ``out``."""
     pr_state_history(spark, root).write.parquet(out)

@@ -7,7 +7,7 @@ compare each statement with its Spark job over the same tables.
 from __future__ import annotations
 
 from shipnotes.plans.history_sql import _TAG_DATES, _WS_ALL
-from shipnotes.plans.reference_sql import _SEVERITY, _strip, with_blocks
+from shipnotes.plans.reference_sql import _SEVERITY, AS_OF_US, DAY_US, _strip, with_blocks
 
 # For commits c(repo, sha, title): the merged PR behind each.
 _COMMIT_PRS = f"""
@@ -19,7 +19,7 @@ _titles AS (
       ELSE regexp_extract({_strip("title")}, '\\(#([0-9]+)\\)$', 1) END AS BIGINT) AS named
   FROM commits
 ),
-commit_prs AS (
+_commit_pr AS (
   SELECT t.repo, t.sha, coalesce(s.number, n.number) AS number,
     CASE WHEN s.number IS NOT NULL THEN 'sha' WHEN n.number IS NOT NULL THEN 'title' ELSE 'none' END AS link
   FROM _titles t
@@ -28,21 +28,11 @@ commit_prs AS (
   LEFT JOIN _merged_prs n ON n.repo = t.repo AND n.number = t.named
 )"""
 
-RELEASE_CHANGELOG_SQL = with_blocks(
-    ["reverts"],
-    f""", {_COMMIT_PRS}
-SELECT c.repo, c.sha, c.title, c.author_ts, p.number, p.link,
-  EXISTS (SELECT 1 FROM reverted r WHERE r.repo = c.repo AND r.reverted_sha = c.sha) AS reverted
-FROM commits c JOIN cutoffs k ON k.repo = c.repo AND k.branch = c.branch JOIN commit_prs p ON p.repo = c.repo AND p.sha = c.sha
-WHERE k.resolved AND CAST(c.author_ts AS DATE) >= k.cutoff AND c.sha <> k.sha""",
-)
-
-MISSED_REVERTS_SQL = with_blocks(
-    ["reverts"],
-    f""", {_COMMIT_PRS},
+# The commits that reverts name, also by a short SHA.
+_UNDONE = """
 _named AS (
   SELECT DISTINCT repo, sha AS revert_sha,
-    unnest(regexp_extract_all(message, 'This reverts commit ([A-Za-z0-9]{{7,}})', 1)) AS name
+    unnest(regexp_extract_all(message, 'This reverts commit ([A-Za-z0-9]{7,})', 1)) AS name
   FROM commits WHERE starts_with(lower(title), 'revert')
 ),
 _shas AS (SELECT DISTINCT repo, sha FROM commits),
@@ -52,9 +42,22 @@ _undone AS (
   SELECT n.repo, n.revert_sha, min(s.sha) FROM _named n JOIN _shas s ON s.repo = n.repo AND starts_with(s.sha, n.name)
   WHERE NOT EXISTS (SELECT 1 FROM _shas e WHERE e.repo = n.repo AND e.sha = n.name)
   GROUP BY n.repo, n.revert_sha, n.name HAVING count(*) = 1
+)"""
+
+RELEASE_CHANGELOG_SQL = with_blocks(
+    ["reverts"],
+    f""", {_COMMIT_PRS}
+SELECT c.repo, c.sha, c.title, c.author_ts, p.number, p.link,
+  EXISTS (SELECT 1 FROM reverted r WHERE r.repo = c.repo AND r.reverted_sha = c.sha) AS reverted
+FROM commits c JOIN cutoffs k ON k.repo = c.repo AND k.branch = c.branch JOIN _commit_pr p ON p.repo = c.repo AND p.sha = c.sha
+WHERE k.resolved AND CAST(c.author_ts AS DATE) >= k.cutoff AND c.sha <> k.sha""",
 )
+
+MISSED_REVERTS_SQL = with_blocks(
+    ["reverts"],
+    f""", {_COMMIT_PRS}, {_UNDONE}
 SELECT DISTINCT s.repo, s.number, u.sha AS undone_sha, u.revert_sha, {_strip("s.title")} AS title
-FROM _undone u JOIN commit_prs p ON p.repo = u.repo AND p.sha = u.sha
+FROM _undone u JOIN _commit_pr p ON p.repo = u.repo AND p.sha = u.sha
 JOIN surviving s ON s.repo = p.repo AND s.number = p.number""",
 )
 
@@ -197,6 +200,92 @@ FROM _rows""",
 )
 
 
+_WORDS = "list_sort(list_distinct(regexp_extract_all(lower({}), '[\\p{{L}}\\p{{Nd}}]+')))".format
+
+REVERTS_BY_TITLE_SQL = with_blocks(
+    ["reverts"],
+    f""", _quotes AS (
+  SELECT DISTINCT repo, sha, author_ts, reverted_sha, substr(title, 9) AS rest FROM revert_commits WHERE author_ts IS NOT NULL
+),
+_asked AS (
+  SELECT *, {_WORDS("CASE WHEN contains(rest, chr(34)) THEN regexp_extract(rest, '(?s)^(.*)\x22', 1) ELSE rest END")} AS q
+  FROM _quotes WHERE NOT starts_with(rest, 'Revert "')
+),
+_titled AS (SELECT repo, number, merged_at, merge_commit_sha, {_WORDS("title")} AS w FROM _d WHERE _rn = 1 AND merged_at IS NOT NULL),
+_scored AS (
+  SELECT a.repo, a.sha, a.reverted_sha, t.*, len(list_intersect(q, w)) / len(list_distinct(list_concat(q, w))) AS score
+  FROM _asked a JOIN _titled t ON t.repo = a.repo AND timezone('UTC', t.merged_at) < a.author_ts
+  WHERE len(q) > 0 AND len(w) > 0
+)
+SELECT repo, sha AS revert_sha, number, score, coalesce(reverted_sha = merge_commit_sha, false) AS same_commit
+FROM _scored WHERE score >= 0.6
+QUALIFY row_number() OVER (PARTITION BY repo, sha ORDER BY score DESC, merged_at DESC, number DESC) = 1""",
+)
+
+TIME_TO_MERGE_SQL = with_blocks(
+    ["snapshot"],
+    f""", _ages AS (
+  SELECT repo, coalesce(epoch_us(merged_at) < {AS_OF_US}, false) AS done,
+    greatest(0, (CASE WHEN done THEN epoch_us(merged_at) ELSE {AS_OF_US} END - epoch_us(created_at)) // {DAY_US}) AS age
+  FROM snapshot WHERE epoch_us(created_at) < {AS_OF_US} AND repo IN (SELECT repo FROM release_plans)
+),
+_steps AS (
+  SELECT e.repo, e.age, (SELECT count(*) FROM _ages a WHERE a.repo = e.repo AND a.age >= e.age) AS at_risk, count(*) AS merged
+  FROM _ages e WHERE done GROUP BY e.repo, e.age
+)
+SELECT repo, CAST(age AS INT) AS age_days, at_risk, merged,
+  1 - product(1 - merged / at_risk) OVER (PARTITION BY repo ORDER BY age) AS share_merged
+FROM _steps""",
+)
+
+# Exact numbers; the job's authors are approximate.
+CONTRIBUTORS_OF_PERIOD_EXACT_SQL = with_blocks(
+    ["commits"],
+    """, _by AS (
+  SELECT DISTINCT repo, sha, headers['author'] AS author, CAST(date_trunc('month', author_ts) AS DATE) AS m
+  FROM commits WHERE author_ts IS NOT NULL AND headers['author'] IS NOT NULL
+),
+_months AS (SELECT repo, CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS month FROM _by GROUP BY repo)
+SELECT repo, month, count(DISTINCT author) AS n_authors, count(DISTINCT sha) AS n_commits
+FROM _months LEFT JOIN _by USING (repo) WHERE m <= month AND m > month - INTERVAL 12 MONTH OR m IS NULL
+GROUP BY repo, month""",
+)
+
+# The merged PRs that each commit carried, by exported links and by the change log's rules.
+_CARRIED = f"""{_COMMIT_PRS},
+carried AS (
+  SELECT c.repo, c.sha, l.number FROM commits c JOIN commit_prs l USING (repo, sha) JOIN _merged_prs m USING (repo, number)
+  UNION SELECT repo, sha, number FROM _commit_pr WHERE number IS NOT NULL
+)"""
+
+TRACE_REVERTS_SQL = with_blocks(
+    ["reverts"],
+    f""", {_CARRIED}, {_UNDONE}
+SELECT DISTINCT u.repo, u.revert_sha, u.sha AS undone_sha, c.number,
+  EXISTS (SELECT 1 FROM surviving s WHERE s.repo = c.repo AND s.number = c.number) AS listed
+FROM _undone u JOIN carried c ON c.repo = u.repo AND c.sha = u.sha""",
+)
+
+FIXES_BY_BRANCH_SQL = with_blocks(
+    ["reverts"],
+    f""", {_CARRIED},
+_fixes AS (
+  SELECT s.repo, s.number, b.branch FROM snapshot s JOIN (
+    SELECT repo, branch FROM (SELECT repo, branch, count(*) OVER (PARTITION BY repo) AS n FROM (SELECT DISTINCT repo, branch FROM commits)) WHERE n > 1
+  ) b ON b.repo = s.repo
+  WHERE merged_at IS NOT NULL AND list_has_any(labels, (SELECT list(label) FROM category_rules WHERE section = 'merged_fixes'))
+),
+_landed AS (
+  SELECT DISTINCT l.repo, l.branch, k.number, EXISTS (
+    SELECT 1 FROM revert_commits r WHERE r.repo = l.repo AND r.branch = l.branch AND r.reverted_sha = l.sha) AS undone
+  FROM commits l JOIN carried k ON k.repo = l.repo AND k.sha = l.sha
+)
+SELECT f.repo, f.number, f.branch,
+  CASE WHEN count(l.number) = 0 THEN 'missing' WHEN bool_and(l.undone) THEN 'reverted' ELSE 'held' END AS status
+FROM _fixes f LEFT JOIN _landed l ON l.repo = f.repo AND l.branch = f.branch AND l.number = f.number
+GROUP BY f.repo, f.number, f.branch""",
+)
+
 STREAM_AGE_ACTIONS_SQL = f"""WITH {_PERIODS},
 _due AS (
   SELECT repo, number, days, min(greatest(valid_from, created_at + to_hours(24 * days))) AS due_at

@@ -48,6 +48,14 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("line", T.StringType()),
         ]
     ),
+    "commit_prs": T.StructType(
+        [
+            T.StructField("link_id", T.LongType()),
+            T.StructField("repo", T.StringType()),
+            T.StructField("sha", T.StringType()),
+            T.StructField("number", T.LongType()),
+        ]
+    ),
     "repo_tags": T.StructType(
         [
             T.StructField("repo", T.StringType()),

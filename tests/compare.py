@@ -19,6 +19,7 @@ TABLES = [
     "pr_details",
     "pr_issues",
     "log_lines",
+    "commit_prs",
     "repo_tags",
     "release_plans",
     "type_rules",

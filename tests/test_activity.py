@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, duck
+from compare import assert_same, duck, duck_rows
 from shipnotes.config import as_utc
 from shipnotes.operators.activity import state_history
 from shipnotes.operators.asof import release_days, reports_as_of
 from shipnotes.operators.baseline import release_tag_dates
 from shipnotes.operators.changelog import commit_prs, undone_commits
+from shipnotes.operators.periods import add_months, authors_of_periods
+from shipnotes.operators.titles import reverts_by_title
 from shipnotes.plans import activity as A
 from shipnotes.plans import activity_sql as AS
 from shipnotes.plans.context import Workspace
@@ -100,6 +103,62 @@ def test_later_exports_and_commits_change_no_past_report(spark, data_dir):
     assert full == report(known, commits, times[:1]) and len({r.split("section=")[1].split(",")[0] for r in full}) == 5
 
 
+@pytest.mark.parametrize("months", [1, 12])
+def test_authors_of_periods_are_close_to_exact(spark, data_dir, scratch_dir, months):
+    root = os.path.join(data_dir, "sf0.01")
+    exact = duck_rows(duck(root), AS.CONTRIBUTORS_OF_PERIOD_EXACT_SQL.replace("12 MONTH", f"{months} MONTH"))[1]
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in A.contributors_of_period(spark, root, months).collect()}
+    assert got.keys() == {r[:2] for r in exact}
+    for repo, month, authors, commits in exact:
+        found, n = got[repo, month]
+        assert n == commits and abs(found - authors) <= max(0.05 * authors, 1)
+
+
+def test_new_months_leave_stored_ones_alone(spark, scratch_dir):
+    # Made-up commits; the last ones lie 20 months later.
+    rows = [("r", f"{m}-{i}", f"A{i % 300} <a>", f"2020-{m:02}-03 10:00:00") for m in (1, 2) for i in range(1000)]
+    old = spark.createDataFrame(rows, "repo string, sha string, author string, author_ts string")
+    new = spark.createDataFrame([("r", "z", "B <b>", "2021-10-05 01:00:00"), ("s", "y", None, "2021-10-05 01:00:00")], old.schema)
+    old, new = (df.withColumn("author_ts", F.col("author_ts").cast("timestamp_ntz")) for df in (old, new))
+    add_months(old, f"{scratch_dir}/months")
+    files = set(spark.read.parquet(f"{scratch_dir}/months").inputFiles())
+    add_months(old.union(new), f"{scratch_dir}/months")
+    add_months(old.union(new), f"{scratch_dir}/months")
+    assert len(set(spark.read.parquet(f"{scratch_dir}/months").inputFiles()) - files) == 1
+    got = {r["month"].strftime("%Y-%m"): (r["n_authors"], r["n_commits"]) for r in authors_of_periods(spark, f"{scratch_dir}/months", 3).collect()}
+    assert len(got) == 22 and got["2021-10"] == (1, 1) and got["2020-12"] == (0, 0)
+    assert got["2020-02"][1] == got["2020-03"][1] == 2000 and abs(got["2020-03"][0] - 300) < 9
+
+
+def test_reverts_take_the_best_title_merged_before_them(spark):
+    # Made-up titles from few words, many of them equal, and times within three days, many of them equal.
+    rng = random.Random(11)
+
+    def title():
+        return " ".join(rng.choice(["Fix", "the", "ß-case", "API", "in", "core2", "tests", "now"]) for _ in range(rng.randrange(0, 7)))
+
+    def time(h):
+        return f"2024-01-0{1 + h // 24} {h % 24:02}:00:00"
+
+    prs = [("r", n, title() if n % 3 else "Fix the API", rng.randrange(72), f"c{n % 50}") for n in range(400)]
+    reverts = [("r", f"s{i}", f'Revert "{title()}"' + " again" * (i % 2), rng.randrange(72), f"c{i % 50}") for i in range(200)]
+    pr_df = spark.createDataFrame([(r, n, t, time(h) + "Z", c) for r, n, t, h, c in prs], "repo string, number long, title string, merged_at string, merge_commit_sha string")
+    rv_df = spark.createDataFrame([(r, s, t, time(h), c) for r, s, t, h, c in reverts], "repo string, sha string, title string, author_ts string, reverted_sha string")
+    pr_df = pr_df.withColumn("merged_at", F.col("merged_at").cast("timestamp"))
+    got = reverts_by_title(rv_df.withColumn("author_ts", F.col("author_ts").cast("timestamp_ntz")), pr_df).collect()
+
+    def words(t):
+        return set(t.lower().replace("-", " ").split())
+
+    want = {}
+    for _, sha, t, h, named in reverts:
+        quoted = words(t.split('"')[1])
+        found = [(len(quoted & words(p[2])) / len(quoted | words(p[2])), p[3], p[1], p[4] == named) for p in prs if p[3] < h and quoted and words(p[2])]
+        if found and max(found)[0] >= 0.6:
+            want[sha] = (max(found)[2], max(found)[0], max(found)[3])
+    assert {r["revert_sha"]: (r["number"], r["score"], r["same_commit"]) for r in got} == want and len(want) > 50
+
+
 def test_history_is_written(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
     path = A.write_pr_state_history(spark, root, f"{scratch_dir}/history")

@@ -68,7 +68,7 @@ def test_descriptions_are_picked_before_they_are_shuffled(spark, data_dir):
 
 
 def test_document_widths_go_to_the_rows(spark):
-    rows = spark.range(9).selectExpr("'r' repo", "id number", "cast(id AS int) position")
+    rows = spark.range(9).selectExpr("string(id % 2) repo", "id number", "cast(id AS int) position")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         few, many = (plan_text(grid_lines(rows, ["repo"], F.lit(0), [GridColumn("PR", "number")], n_groups=n)) for n in (1, 10**9))
