@@ -167,11 +167,11 @@ def build(rows: DataFrame, tree: str, order: list[str], leaf: Column, levels: in
     ``leaf`` is a row's digest, and decides between rows that are equal in ``order``.
     Nulls come first, in a tree of their own where ``tree`` is null. All columns of ``rows``
     stay together in a column ``row``, so their names are free. Every ``levels`` levels one
-    is stored.
+    is stored. The digests are stored before they are ordered, as ordering reads them twice.
     """
     row = F.struct("*").alias("row")
     leaves = rows.select(F.col(tree).cast("string").alias("tree"), leaf.alias("node"), row)
-    trees = _stored_levels(_numbered(leaves, [*(f"row.`{c}`" for c in order), "node"]), levels)
+    trees = _stored_levels(_numbered(written(leaves, "leaves"), [*(f"row.`{c}`" for c in order), "node"]), levels)
     subroots = trees[-1].select(F.lit("").alias("tree"), "node", F.struct("tree").alias("row"))
     top = _stored_levels(_numbered(subroots, ["row.tree"]), levels)
     found = top[-1].select("node").first()
