@@ -246,9 +246,9 @@ CONTRIBUTORS_OF_PERIOD_EXACT_SQL = with_blocks(
   FROM commits WHERE author_ts IS NOT NULL AND headers['author'] IS NOT NULL
 ),
 _months AS (SELECT repo, CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS month FROM _by GROUP BY repo)
-SELECT repo, month, count(DISTINCT author) AS n_authors, count(DISTINCT sha) AS n_commits
-FROM _months LEFT JOIN _by USING (repo) WHERE m <= month AND m > month - INTERVAL 12 MONTH OR m IS NULL
-GROUP BY repo, month""",
+SELECT k.repo, month, count(DISTINCT author) AS n_authors, count(DISTINCT sha) AS n_commits
+FROM _months k LEFT JOIN _by b ON b.repo = k.repo AND m <= month AND m > month - INTERVAL 12 MONTH
+GROUP BY k.repo, month""",
 )
 
 # The merged PRs that each commit carried, by exported links and by the change log's rules.
