@@ -8,6 +8,7 @@ licence, or a line that is a whole licence notice.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,10 @@ SPELLINGS = {
     "v3": "3",
     "v4": "4",
 }
+# How the licences themselves go on after "copyright", wherever their lines break.
+OWN_WORDS = {w for _, text in LICENSES for w in re.findall(r"copyright[\W_]+(\w+)", text.lower())} - {"c", "yyyy"}
 # Lines that only say who holds the copyright, or leave room for it, in canonical form.
-COPYRIGHT_LINE = r"^copyright (copyright |\d|yyyy |year )|^all rights reserved$"
+COPYRIGHT_LINE = rf"^copyright (?!(?:{'|'.join(sorted(OWN_WORDS))})\b)|^c .*\b(?:19|20)\d\d$|^all rights reserved$"
 
 
 def canonical_lines(text: Column) -> Column:

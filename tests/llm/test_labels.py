@@ -85,6 +85,23 @@ def test_licenses_are_found_whatever_their_spelling(spark):
     assert {r["doc_id"]: r["license"] for r in named} == {i: name for i, (name, _) in enumerate(LICENSES)}
 
 
+@pytest.mark.parametrize(
+    "header",
+    [
+        "Copyright A Holder and contributors. All rights reserved.",
+        "Copyright A Holder, 2020",
+        "(c) A Holder 2020",
+        "MIT License\n\nCopyright A Holder",
+        "© 2020-2031 Ünal & Co.",
+    ],
+)
+def test_copyright_lines_of_any_form_are_left_out(spark, header):
+    known = licenses.known_digests(spark)
+    texts = [(name, f"{header}\n\n{text}") for name, text in LICENSES[:1]]
+    docs = spark.createDataFrame(texts, "name string, text string")
+    assert [r["license"] for r in licenses.scan_licenses(docs, known).collect()] == ["MIT"]
+
+
 def test_long_licenses_are_found_in_full(spark):
     folder = files("shipnotes.llm") / "standard_licenses"
     full = {f.name.removesuffix(".txt"): f.read_text() for f in folder.iterdir()}
