@@ -12,7 +12,7 @@ from shipnotes import config
 from shipnotes.config import materialize
 from shipnotes.functions.labels import has_any_label
 from shipnotes.operators import activity as A
-from shipnotes.operators import asof, carried, periods, titles
+from shipnotes.operators import asof, carried, periods, shifts, titles
 from shipnotes.operators import changelog as C
 from shipnotes.operators import quality as Q
 from shipnotes.operators import release as R
@@ -109,6 +109,16 @@ def fixes_by_branch(spark: SparkSession, root: str) -> DataFrame:
     return carried.fixes_by_branch(fixes, ws.commit_index, detail_state(ws.tables.pr_details), ws.tables.commit_prs)
 
 
+def revert_rate_shifts(spark: SparkSession, root: str, least: float = 10.8) -> DataFrame:
+    """Months from which a planned repo's merged PRs were reverted more or less often than before.
+
+    By chance alone a given split scores the default of ``least`` in one case of a thousand.
+    """
+    ws = Workspace(spark, root)
+    months = shifts.monthly_reverts(ws.planned_prs, revert_commits(ws.commit_index))
+    return shifts.rate_shifts(materialize(months), least)
+
+
 def write_pr_state_history(spark: SparkSession, root: str, out: str) -> str:
     """Write the periods of :func:`pr_state_history` to the new folder ``out``."""
     pr_state_history(spark, root).write.parquet(out)

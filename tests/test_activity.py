@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from datetime import datetime
@@ -16,6 +17,7 @@ from shipnotes.operators.asof import release_days, reports_as_of
 from shipnotes.operators.baseline import release_tag_dates
 from shipnotes.operators.changelog import commit_prs, undone_commits
 from shipnotes.operators.periods import add_months, authors_of_periods
+from shipnotes.operators.shifts import rate_shifts
 from shipnotes.operators.titles import reverts_by_title
 from shipnotes.plans import activity as A
 from shipnotes.plans import activity_sql as AS
@@ -159,6 +161,32 @@ def test_reverts_take_the_best_title_merged_before_them(spark):
     assert {r["revert_sha"]: (r["number"], r["score"], r["same_commit"]) for r in got} == want and len(want) > 50
 
 
+def test_revert_rates_shift_where_two_rates_fit_best(spark):
+    # Made-up months: none, one and two lasting changes, and noise.
+    rng = random.Random(2)
+    rates = {"steady": [0.1] * 60, "once": [0.02] * 30 + [0.3] * 30, "twice": [0.3] * 20 + [0.0] * 20 + [0.4] * 20, "one month": [0.5]}
+    months = {r: [(m, n := rng.randrange(5, 40), sum(rng.random() < p for _ in range(n))) for m, p in enumerate(ps)] for r, ps in rates.items()}
+
+    def fit(rows):
+        n, k = sum(r[1] for r in rows), sum(r[2] for r in rows)
+        return sum(x * math.log(x / n) for x in (k, n - k) if x)
+
+    def splits(rows):
+        found = [(round(2 * (fit(rows[:i]) + fit(rows[i:]) - fit(rows)), 9), -i) for i in range(1, len(rows))]
+        if not found or max(found)[0] < 10.8:
+            return []
+        i = -max(found)[1]
+        return [*splits(rows[:i]), rows[i][0], *splits(rows[i:])]
+
+    rows = [(r, f"{2016 + m // 12}-{m % 12 + 1:02}-01", n, k) for r, found in months.items() for m, n, k in found]
+    df = spark.createDataFrame(rows, "repo string, month string, merged long, reverted long").withColumn("month", F.col("month").cast("date"))
+    got = rate_shifts(df, 10.8).orderBy("month").collect()
+    for repo, found in months.items():
+        assert [(r["month"].year - 2016) * 12 + r["month"].month - 1 for r in got if r["repo"] == repo] == splits(found)
+    assert [r["rate_before"] < r["rate_after"] for r in got if r["repo"] == "twice"] == [False, True]
+    assert rate_shifts(df.limit(0), 10.8).count() == 0
+
+
 def test_history_is_written(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
     path = A.write_pr_state_history(spark, root, f"{scratch_dir}/history")

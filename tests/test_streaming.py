@@ -15,6 +15,7 @@ from shipnotes.sources.pr_exports import ingest_pr_exports
 from shipnotes.sources.tables import read_table
 from shipnotes.streaming import commits as C
 from shipnotes.streaming import derived as D
+from shipnotes.streaming import label_changes as L
 from shipnotes.streaming import snapshot as S
 
 
@@ -127,3 +128,26 @@ def test_verdict_stream_follows_prs_out_of_the_population(spark, data_dir, scrat
     final = D.read_verdicts(spark, out)
     assert first.exceptAll(final.select("repo", "number")).count() > 0
     assert same(final, ws.verdicts.select("repo", "number", "verdict", "ticked_label"))
+
+
+def test_label_changes_add_up_to_the_plan(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    ws = Workspace(spark, root)
+    details, issues = read_table(spark, root, "pr_details"), read_table(spark, root, "pr_issues")
+    cut = details.selectExpr("percentile_approx(unix_micros(fetched_at), 0.6)").first()[0]
+    early = F.unix_micros("fetched_at") <= cut
+    # Late rows and repeats come last and must change nothing.
+    split_files([details.filter(early), details.filter(~early), details.filter(early).sample(0.3, seed=1)], f"{scratch_dir}/d")
+    split_files([issues.filter(early), issues.filter(~early), issues.filter(early).sample(0.3, seed=1)], f"{scratch_dir}/i")
+    out = f"{scratch_dir}/changes"
+    S.start_snapshot_stream(
+        spark, f"{scratch_dir}/d", f"{scratch_dir}/i", out, files_per_batch=1, on_batch=L.label_change_hook(ws, out)
+    ).awaitTermination()
+
+    plan = set()
+    feed = sorted(L.read_label_changes(spark, out).collect(), key=lambda r: (r["batch"], r["change"] == "planned"))
+    for *action, change, _ in map(tuple, feed):
+        assert (tuple(action) in plan) == (change == "withdrawn")
+        plan ^= {tuple(action)}
+    assert plan == {tuple(r) for r in ws.label_actions.select("repo", "number", "action", "label", "reason").collect()}
+    assert {r["batch"] for r in feed} == {0, 1} and any(r["change"] == "withdrawn" for r in feed)
