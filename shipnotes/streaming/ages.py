@@ -1,7 +1,7 @@
 """Age labels issued as soon as open PRs grow old, with or without new exports.
 
-Each PR's exports are kept in Spark's state store, and a timer wakes the PR when its next
-age limit falls due. Time is told by a clock, a stream of instants of its own, so labels
+Each PR's exports are kept in Spark's state store, and a timer wakes it when the next age
+limit falls due. Time is told by a clock, a stream of instants of its own, so labels
 fall due while no export arrives. An export has no event time: it is never too late, and
 one that shows that a PR was closed earlier takes back or moves labels already issued.
 
@@ -12,6 +12,7 @@ the latest row per PR counts, as for the PR snapshot.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 
@@ -31,8 +32,17 @@ from shipnotes.streaming.paths import batch_dir, compact, read_latest, shared_di
 DAY_MICROS = 86_400_000_000
 LIMITS = (365 * DAY_MICROS, 730 * DAY_MICROS)
 
-# Times are microseconds since the epoch; a PR that is not open, or has no creation time, has no ``created``.
-STATE = "fetched array<bigint>, pr_id array<bigint>, created array<bigint>, one_year bigint, two_years bigint"
+# PRs of a repository whose numbers fall into one run of this length share a state and a
+# timer, which spares most of the calls into Python.
+NUMBERS_PER_STATE = 64
+# In place of the creation time of a PR that is not open, or has none.
+NOT_OPEN = -(2**63)
+
+# Times are microseconds since the epoch. First all exports, then the PRs with due times that passed.
+STATE = (
+    "number array<bigint>, fetched array<bigint>, pr_id array<bigint>, created array<bigint>, "
+    "due_number array<bigint>, one_year array<bigint>, two_years array<bigint>"
+)
 DUE = "repo string, number bigint, one_year bigint, two_years bigint"
 
 
@@ -59,27 +69,38 @@ def latest_exports(exports: Iterable[tuple[int, int, int | None]]) -> list[tuple
 
 
 def _follow(key: tuple, exports: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a PR's new exports, or the passing of time, and report due times that changed."""
+    """Take in new exports of some neighbouring PRs, or the passing of time, and report due times that changed."""
     if key[0] is None:  # the clock
         return
-    fetched, pr_id, created, *issued = state.get if state.exists else ([], [], [], None, None)
-    known = list(zip(fetched, pr_id, created))
+    known: dict[int, list] = defaultdict(list)
+    issued: dict[int, tuple] = {}
+    if state.exists:
+        number, fetched, pr_id, created, due_number, one_year, two_years = state.get
+        for n, *export in zip(number, fetched, pr_id, created):
+            known[n].append(tuple(export))
+        issued = dict(zip(due_number, zip(one_year, two_years)))
     if not state.hasTimedOut:
         for rows in exports:
-            found = rows["created"].astype(object).where(rows["created"].notna(), None)
-            known += [(int(f), int(p), None if c is None else int(c)) for f, p, c in zip(rows["fetched"], rows["pr_id"], found)]
-        known = latest_exports(known)
+            for n, f, p, c in zip(*(rows[x].tolist() for x in ("number", "fetched", "pr_id", "created"))):
+                known[n].append((f, p, None if c == NOT_OPEN else c))
+        known = {n: latest_exports(found) for n, found in known.items()}
+
     now = state.getCurrentWatermarkMs()
-    due = [due_time(known, limit) for limit in LIMITS]
-    passed = [d if d is not None and d < now * 1000 else None for d in due]
-    state.update((*map(list, zip(*known)), *passed))
-    # Timers fire once the clock is past their millisecond.
-    coming = [d // 1000 for d, p in zip(due, passed) if d is not None and p is None]
+    passed, coming = {}, []
+    for n, found in known.items():
+        due = [due_time(found, limit) for limit in LIMITS]
+        passed[n] = tuple(d if d is not None and d < now * 1000 else None for d in due)
+        # Timers fire once the clock is past their millisecond.
+        coming += [d // 1000 for d, p in zip(due, passed[n]) if d is not None and p is None]
+    flat = [(n, *export) for n, found in known.items() for export in found]
+    labelled = [(n, *p) for n, p in passed.items() if p != (None, None)]
+    state.update((*map(list, zip(*flat)), *(map(list, zip(*labelled)) if labelled else ([], [], []))))
     if coming:
         state.setTimeoutTimestamp(max(min(coming), now + 1))
-    if passed != issued:
-        row = pd.DataFrame({"repo": [key[0]], "number": [key[1]]})
-        yield row.assign(**{c: pd.array([p], "Int64") for c, p in zip(("one_year", "two_years"), passed)})
+    changed = [(key[0], n, *p) for n, p in passed.items() if p != issued.get(n, (None, None))]
+    if changed:
+        times = {"one_year": "Int64", "two_years": "Int64"}
+        yield pd.DataFrame(changed, columns=["repo", "number", *times]).astype(times)
 
 
 def due_times(details: DataFrame, clock: DataFrame) -> DataFrame:
@@ -92,11 +113,12 @@ def due_times(details: DataFrame, clock: DataFrame) -> DataFrame:
         *PR_KEY,
         epoch_micros("fetched_at").alias("fetched"),
         F.coalesce("pr_id", F.lit(0)).alias("pr_id"),
-        F.when(is_open, epoch_micros("created_at")).alias("created"),
+        F.coalesce(F.when(is_open, epoch_micros("created_at")), F.lit(NOT_OPEN)).alias("created"),
+        F.floor(F.col("number") / NUMBERS_PER_STATE).alias("run"),
         F.lit(None).cast("timestamp").alias("now"),
     )
     rows = exports.unionByName(clock.select("now"), allowMissingColumns=True).withWatermark("now", "0 seconds")
-    return rows.groupBy(*PR_KEY).applyInPandasWithState(_follow, DUE, STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    return rows.groupBy("repo", "run").applyInPandasWithState(_follow, DUE, STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_age_stream(
