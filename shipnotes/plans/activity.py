@@ -12,7 +12,7 @@ from shipnotes import config
 from shipnotes.config import materialize
 from shipnotes.functions.labels import has_any_label
 from shipnotes.operators import activity as A
-from shipnotes.operators import asof, carried, periods, shifts, titles
+from shipnotes.operators import asof, carried, patterns, periods, shifts, titles
 from shipnotes.operators import changelog as C
 from shipnotes.operators import quality as Q
 from shipnotes.operators import release as R
@@ -119,6 +119,17 @@ def revert_rate_shifts(spark: SparkSession, root: str, least: float = 10.8) -> D
     return shifts.rate_shifts(materialize(months), least)
 
 
+def label_patterns(spark: SparkSession, root: str, least_share: float = 0.002, least_confidence: float = 0.5) -> DataFrame:
+    """Labels that usually come together, with how well each rule holds on PRs it was not learnt from."""
+    return patterns.label_rules(materialize(Workspace(spark, root).snapshot.select("repo", "number", "labels")), least_share, least_confidence)
+
+
+def label_gaps(spark: SparkSession, root: str, least_share: float = 0.002, least_confidence: float = 0.5) -> DataFrame:
+    """Labels that PRs seem to lack, as they have those it usually comes with."""
+    prs = materialize(Workspace(spark, root).snapshot.select("repo", "number", "labels"))
+    return patterns.label_gaps(prs, patterns.label_rules(prs, least_share, least_confidence))
+
+
 def write_pr_state_history(spark: SparkSession, root: str, out: str) -> str:
     """Write the periods of :func:`pr_state_history` to the new folder ``out``."""
     pr_state_history(spark, root).write.parquet(out)

@@ -6,6 +6,7 @@ import math
 import os
 import random
 from datetime import datetime
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from shipnotes.operators.activity import state_history
 from shipnotes.operators.asof import release_days, reports_as_of
 from shipnotes.operators.baseline import release_tag_dates
 from shipnotes.operators.changelog import commit_prs, undone_commits
+from shipnotes.operators.patterns import label_gaps, label_rules
 from shipnotes.operators.periods import add_months, authors_of_periods
 from shipnotes.operators.shifts import rate_shifts
 from shipnotes.operators.titles import reverts_by_title
@@ -187,6 +189,40 @@ def test_revert_rates_shift_where_two_rates_fit_best(spark):
     assert rate_shifts(df.limit(0), 10.8).count() == 0
 
 
+def test_label_rules_match_a_count_of_all_sets(spark):
+    # Made-up labels: "c" mostly comes with "a" and "b".
+    rng = random.Random(4)
+    prs = []
+    for n in range(1, 400):
+        labels = {x for x in "abdé" if rng.random() < 0.4}
+        labels |= {"c"} if {"a", "b"} <= labels and rng.random() < 0.8 or rng.random() < 0.1 else set()
+        prs.append(("r", n, sorted(labels)))
+    df = spark.createDataFrame(prs, "repo string, number long, labels array<string>")
+
+    def count(labels, rest):
+        return sum(set(labels) <= set(p[2]) for p in prs if (p[1] % 5 == 0) == rest)
+
+    want = {}
+    learnt = sum(p[1] % 5 != 0 for p in prs)
+    for size in range(1, 5):
+        for given in combinations("abcdé", size):
+            for x in set("abcdé") - set(given):
+                both, n, held = count((*given, x), False), count(given, False), count(given, True)
+                if both >= 0.02 * learnt and both >= 0.6 * n:
+                    want[given, x] = (both / learnt, both / n, held, count((*given, x), True) / held if held else None)
+    rules = label_rules(df, 0.02, 0.6)
+    got = {(tuple(r["given"]), r["expected"]): tuple(r)[2:] for r in rules.collect()}
+    assert got.keys() == want.keys() and (("a", "b"), "c") in got
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
+    gaps = {(r["number"], r["label"]): r["confidence"] for r in label_gaps(df, rules).collect()}
+    lacking = {}
+    for _, n, labels in prs:
+        for (given, x), (_, confidence, *_) in want.items():
+            if set(given) <= set(labels) and x not in labels:
+                lacking[n, x] = max(confidence, lacking.get((n, x), 0))
+    assert gaps == pytest.approx(lacking)
+
+
 def test_history_is_written(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
     path = A.write_pr_state_history(spark, root, f"{scratch_dir}/history")
