@@ -5,13 +5,14 @@ that makes the training text most probable, given how often every class comes
 before and after it. A text's probability is then the product of the steps from
 class to class and of each word within its class.
 
-Frequent words are clustered one by one. Rarer ones share their class with those
-that end alike, and are told apart by their own counts, however many they are.
+Every word is put into the class that suits it best. The most frequent ones, which
+make up most of any text, settle first. Each of the others, however many they are,
+then takes its best class in a Spark job. The number of classes grows with the
+vocabulary.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,15 +26,20 @@ from pyspark.sql import types as T
 
 from shipnotes.llm.common import table, written
 
-# Words with an item of their own, and items shared by the rarer ones.
-FREQUENT, ENDINGS = 50_000, 1024
-CLASSES, PASSES = 32, 4
+# Words that every task holds in memory. The others are looked up by joins.
+HELD = 50_000
+PASSES = 4
 # Distinct words counted in memory before they are passed on.
 COUNTED = 150_000
 # The item and the class of a text's end.
 END = 0
 
 
+def class_count(words: int) -> int:
+    """How many classes a vocabulary is put into: 32 for 400,000 words, twice as many for 16 times the words."""
+    return 2 + round(1.2 * words**0.25)
+
+
 def tokens(text: str | None) -> list[bytes]:
     """The words that ASCII white space separates, with A-Z lower-cased."""
     return (text or "").encode().lower().split()
@@ -61,38 +67,45 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Items(dict):
-    """The item of each word: its own if it is frequent, else that of its last two characters."""
+    """The item of each word: its own if it is held, else one that all others share."""
 
     def __missing__(self, word: bytes) -> int:
-        return 1 + len(self) + zlib.crc32(word.decode()[-2:].encode()) % ENDINGS
+        return 1 + len(self)
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most 1,000 at a time."""
+    return (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000))
+
+
+def lists_of(rows: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), np.concatenate(rows))
 
 
 def as_items(docs: DataFrame, items: Items) -> DataFrame:
-    """``docs`` with the ``items`` of each text and its end, and its ``rare`` words, instead of ``text``."""
+    """``docs`` with the ``items`` of each text and its end, and its ``rarer`` words, instead of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item, frequent = shared.value.__getitem__, len(shared.value)
-        for b in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
-            found, rare = [], []
+        item, held = shared.value.__getitem__, len(shared.value)
+        for b in pieces(batches):
+            found, rarer = [], []
             for text in b.column("text").to_pylist():
                 words = tokens(text)
                 row = np.fromiter(map(item, words), np.int32, len(words))
                 found.append(np.append(row, np.int32(END)))
-                rare.append([words[i].decode() for i in np.flatnonzero(row > frequent)])
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            lists = [pa.ListArray.from_arrays(ends, np.concatenate(found)), pa.array(rare, pa.list_(pa.string()))]
+                rarer.append([words[i].decode() for i in np.flatnonzero(row > held)])
             names = [c for c in b.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*map(b.column, names), *lists], [*names, "items", "rare"])
+            lists = [lists_of(found), pa.array(rarer, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([*map(b.column, names), *lists], [*names, "items", "rarer"])
 
-    lists = {"items": T.ArrayType(T.IntegerType()), "rare": T.ArrayType(T.StringType())}
+    lists = {"items": T.ArrayType(T.IntegerType()), "rarer": T.ArrayType(T.StringType())}
     fields = [*docs.drop("text").schema, *(T.StructField(k, v) for k, v in lists.items())]
     return docs.mapInArrow(look_up, T.StructType(fields))
 
 
-def neighbours(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """How often each class comes right before and right after each item, side by side."""
-    k = CLASSES
+def neighbours(texts: DataFrame, classes: np.ndarray, k: int) -> np.ndarray:
+    """How often each of ``k`` classes comes right before and right after each item, side by side."""
     shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,30 +132,37 @@ def neighbours(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
 
 def steps(near: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """How often each class follows each other one."""
-    out = np.zeros((CLASSES, CLASSES))
-    np.add.at(out, classes, near[:, CLASSES:])
+    k = near.shape[1] // 2
+    out = np.zeros((k, k))
+    np.add.at(out, classes, near[:, k:])
     return out
 
 
-def exchange(near: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Move each item, from the most frequent on, to the class that makes the text most probable."""
+def exchange(near: np.ndarray, classes: np.ndarray, fixed: tuple[int, ...] = (END,)) -> np.ndarray:
+    """Move each item but the ``fixed`` ones, from the most frequent on, to the class that makes the text most probable.
+
+    A class other than the last one must also make up for what it costs to name it.
+    This keeps words that were seen too little to tell in the last class.
+    """
 
     def f(n: np.ndarray) -> np.ndarray:
         n = np.maximum(n, 0)
         return n * np.log(np.maximum(n, 1))
 
+    k = near.shape[1] // 2
     classes, step = classes.copy(), steps(near, classes)
-    sizes = near[:, CLASSES:].sum(axis=1)
-    size = np.bincount(classes, weights=sizes, minlength=CLASSES)
+    sizes = near[:, k:].sum(axis=1)
+    size = np.bincount(classes, weights=sizes, minlength=k)
     for i in np.argsort(-sizes, kind="stable"):
-        if i == END or not sizes[i]:
+        if i in fixed or not sizes[i]:
             continue
-        a, before, after = classes[i], near[i, :CLASSES], near[i, CLASSES:]
+        a, before, after = classes[i], near[i, :k], near[i, k:]
         step[a] -= after
         step[:, a] -= before
         size[a] -= sizes[i]
         gain = (f(step + after) - f(step)).sum(axis=1) + (f(step.T + before) - f(step.T)).sum(axis=1)
         gain -= 2 * (f(size + sizes[i]) - f(size))
+        gain[:-1] -= np.log(k)
         gain[END] = -np.inf
         classes[i] = b = int(gain.argmax())
         step[b] += after
@@ -151,101 +171,189 @@ def exchange(near: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return classes
 
 
-@dataclass(frozen=True)
-class ClassModel:
-    """Log10 probabilities of the steps between classes and of items within theirs."""
+def cluster(texts: DataFrame, items: int, k: int, passes: int = PASSES) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of ``items``, learnt from the ``items`` of all ``texts``, and the steps between them.
 
-    classes: np.ndarray
-    step: np.ndarray
-    within: np.ndarray
+    At first the most frequent items have a class each and all others share one,
+    as each is best told by the frequent words around it. The last item, which
+    stands for all rarer words, stays there.
+    """
+    classes = np.minimum(np.arange(items), k - 1)
+    classes[-1] = k - 1
+    for _ in range(passes):
+        classes = exchange(neighbours(texts, classes, k), classes, fixed=(END, items - 1))
+    return classes, steps(neighbours(texts, classes, k), classes)
 
 
-def cluster(texts: DataFrame, items: int, passes: int = PASSES) -> ClassModel:
-    """Learn the classes of ``items`` from the ``items`` of all ``texts``.
+def likely(step: np.ndarray) -> np.ndarray:
+    """The probability of each class after each other one, drawn towards how usual the class is."""
+    k = len(step)
+    usual = (step.sum(axis=0) + 1) / (step.sum() + k)
+    return (step + k * usual) / (step.sum(axis=1, keepdims=True) + k)
 
-    At first the most frequent items have a class each and all others share one,
-    as each is best told by the frequent words around it.
+
+def rarer_words(texts: DataFrame, classes: np.ndarray, step: np.ndarray) -> DataFrame:
+    """The ``class`` of every rarer ``word`` of ``texts``, and how often the word comes, as ``n``.
+
+    It is the class that makes the places where the word stands most probable, chosen as in ``exchange``.
     """
-    classes = np.minimum(np.arange(items), CLASSES - 1)
-    for _ in range(passes):
-        classes = exchange(neighbours(texts, classes), classes)
-    near = neighbours(texts, classes)
-    step, sizes = steps(near, classes), near[:, CLASSES:].sum(axis=1)
-    usual = (step.sum(axis=0) + 1) / (step.sum() + CLASSES)
-    step = (step + CLASSES * usual) / (step.sum(axis=1, keepdims=True) + CLASSES)
-    smoothed = sizes + 0.5
-    within = smoothed / np.bincount(classes, weights=smoothed, minlength=CLASSES)[classes]
-    return ClassModel(classes, np.log10(step), np.log10(within))
+    k, shared = len(step), texts.sparkSession.sparkContext.broadcast(classes)
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = shared.value
+        for b in pieces(batches):
+            items = b.column("items").flatten().to_numpy()
+            at, now = np.flatnonzero(items == len(classes) - 1), classes[items].astype(np.int32)
+            # As every text closes with an end, the one before the first word is the last of all.
+            near = [pa.array(now[at - 1]), pa.array(now[(at + 1) % len(now)] + np.int32(k))]
+            yield pa.RecordBatch.from_arrays([b.column("rarer").flatten(), *near], ["word", "before", "after"])
+
+    # What a class gains from one place next to each class: rows for those before, then those after.
+    p = np.log(likely(step))
+    gain = np.vstack([p - np.log(np.maximum(step.sum(axis=0), 1)), p.T])[:, END + 1 :]
+    cost = np.log(k)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in pieces(batches):
+            near = b.column("near")
+            word, pairs = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy()), near.flatten()
+            at = word * 2 * k + pairs.field("near").to_numpy()
+            both = np.bincount(at, pairs.field("n").to_numpy(), len(near) * 2 * k).reshape(-1, 2 * k)
+            value = both @ gain
+            value[:, :-1] -= cost
+            best = value.argmax(axis=1) + END + 1
+            n = both[:, :k].sum(axis=1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([b.column("word"), *map(pa.array, (n, best))], ["word", "n", "class"])
+
+    # No rarer word is frequent, so the rows can go to their words as they are. Two counts a class are left of each.
+    found = texts.select("items", "rarer").mapInArrow(find, "word string, before int, after int").repartition("word")
+    found = found.select("word", F.explode(F.array("before", "after")).alias("near"))
+    found = found.groupBy("word", "near").agg(F.count(F.lit(1)).alias("n"))
+    found = found.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
+    return found.mapInArrow(choose, "word string, n bigint, class bigint")
 
-def score_texts(docs: DataFrame, training: str = "training", frequent: int = FREQUENT) -> DataFrame:
-    """Score every ``text`` by the classes and counts of the rows where ``training`` is true.
 
-    Returns the other columns and, for each row, ``n_tokens`` (its words and one
-    end), ``n_known`` (those that the training texts have), ``train_tokens``,
-    ``base_score`` (log10 probability by add-one word counts alone) and ``score``
-    (by the class model). A null text is empty, and repeated rows are scored
-    alike. Without training texts every token is unknown. Input columns with the
-    names of the results are replaced.
+@dataclass(frozen=True)
+class ClassedTexts:
+    """Texts as classes, and what the training texts tell about words and classes.
+
+    ``rows`` holds the other columns as ``kept``, the ``classes`` of the words and the
+    end, the number ``known`` of them, and ``own``, the sum of log10(count + 1).
+    ``sizes`` is the sum of count + 1 over each class.
     """
-    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+    rows: DataFrame
+    sizes: np.ndarray
+    tokens: int
+    distinct: int
+
+
+def classed_texts(docs: DataFrame, training: str, held: int = HELD) -> ClassedTexts:
+    """Learn the classes of all words where ``training`` is true, and write every ``text`` as classes."""
     training_docs = docs.filter(F.col(training))
     counts = written(word_counts(training_docs), "word-counts")
     ends = training_docs.count()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    n, v = total["n"] + ends, total["v"] + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
+    top = counts.orderBy(F.desc("n"), "word").limit(held).collect()
     items = Items((r["word"].encode(), i) for i, r in enumerate(top, 1))
-    own = np.log10(np.array([ends, *(r["n"] for r in top), *[0] * ENDINGS]) + 1.0)
 
     # In a struct, the other columns meet none of the names used here.
     kept = F.struct(*[docs[c] for c in docs.columns if c != "text"])
     texts = docs.select(F.monotonically_increasing_id().alias("_row"), kept.alias("kept"), "text")
     texts = written(as_items(texts, items), "items")
-    model = cluster(texts.filter(F.col("kept")[training]), len(own))
-
-    # Rare words have their own counts, joined to them wherever they come.
-    last = F.expr("crc32(cast(right(word, 2) as binary))")
-    frequent_words = docs.sparkSession.createDataFrame([(r["word"],) for r in top], "word string")
-    rare = counts.join(F.broadcast(frequent_words), "word", "left_anti")
-    rare = written(rare.withColumn("ending", (last % ENDINGS).cast("int")), "rare-words")
-    endings = rare.groupBy("ending").agg((F.sum("n") + F.count(F.lit(1))).alias("n")).collect()
-    shared = np.zeros(len(own))
-    for r in endings:
-        shared[1 + len(top) + r["ending"]] = r["n"]
-    # An unknown word counts as one more that is seen once.
-    within = model.within - np.where(np.arange(len(own)) > len(top), np.log10(shared + 1), 0)
-    spent = docs.sparkSession.sparkContext.broadcast((own, within, model))
+    k = class_count(total["v"])
+    learnt = texts.filter(F.col("kept")[training])
+    classes, step = cluster(learnt, len(top) + 2, k)
+    rarer = written(rarer_words(learnt, classes, step), "rarer-words")
+
+    # An unknown word counts as one more word, in the class with most words that come once.
+    own = np.array([ends, *(r["n"] for r in top), 0]) + 1.0
+    sizes, once = np.bincount(classes[:-1], own[:-1], k), np.bincount(classes[:-1], own[:-1] == 2, k)
+    once[END] = -1
+    found = rarer.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n"), F.count_if(F.col("n") == 1).alias("once"))
+    for r in found.collect():
+        sizes[r["class"]] += r["n"]
+        once[r["class"]] += r["once"]
+    classes[-1] = once.argmax()
+    sizes[classes[-1]] += 1
+    shared = docs.sparkSession.sparkContext.broadcast((classes, np.log10(own)))
+
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, own = shared.value
+        for b in pieces(batches):
+            items, found = b.column("items"), b.column("found")
+            now, starts = items.flatten().to_numpy(), np.cumsum(np.append(0, items.value_lengths().to_numpy()[:-1]))
+            cls, value, known = classes[now].astype(np.int16), own[now], own[now] > 0
+            # The rarer words that training texts have, each at its place among the text's rarer words.
+            places, words = np.flatnonzero(now == len(classes) - 1), found.flatten()
+            first = np.repeat(np.searchsorted(places, starts), found.value_lengths().fill_null(0).to_numpy())
+            at = places[first + words.field("pos").to_numpy()]
+            cls[at], known[at] = words.field("class").to_numpy(), True
+            value[at] = np.log10(words.field("n").to_numpy() + 1.0)
+            ends = np.append(starts, len(now)).astype(np.int32)
+            sums = [np.add.reduceat(x, starts) for x in (value, known.astype(np.int64))]
+            columns = [b.column("kept"), pa.ListArray.from_arrays(ends, cls), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(columns, ["kept", "classes", "own", "known"])
+
+    words = texts.select("_row", F.posexplode("rarer").alias("pos", "word")).join(rarer, "word")
+    words = words.groupBy("_row").agg(F.collect_list(F.struct("pos", "class", "n")).alias("found"))
+    rows = texts.select("_row", "kept", "items").join(words, "_row", "left").drop("_row")
+    lists = [("classes", T.ArrayType(T.ShortType())), ("own", T.DoubleType()), ("known", T.LongType())]
+    rows = rows.mapInArrow(fill_in, T.StructType([rows.schema["kept"], *(T.StructField(*c) for c in lists)]))
+    return ClassedTexts(written(rows, "classes"), sizes, total["n"] + ends, total["v"] + (ends > 0))
+
+
+def class_steps(texts: DataFrame, k: int) -> np.ndarray:
+    """How often each of ``k`` classes follows each other one in ``classes``."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, within, model = spent.value
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(k * k, np.int64)
         for b in batches:
-            if not b.num_rows:
-                continue
-            found = b.column("items")
-            now, starts = found.flatten().to_numpy(), np.cumsum(np.append(0, found.value_lengths().to_numpy()[:-1]))
-            cls = model.classes[now]
-            value = model.step[np.append(END, cls[:-1]), cls] + within[now]
-            sums = [np.add.reduceat(x, starts) for x in (own[now], value, (own[now] > 0).astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(
-                [b.column("_row"), found.value_lengths().cast(pa.int64()), *map(pa.array, sums)],
-                ["_row", "n_tokens", "own", "class", "known"],
-            )
-
-    scored = texts.select("_row", "items").mapInArrow(
-        score, "_row bigint, n_tokens bigint, own double, class double, known bigint"
-    )
-    words = texts.select("_row", F.explode("rare").alias("word")).join(rare, "word")
-    words = words.groupBy("_row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count(F.lit(1)).alias("rare_known"))
-    out = texts.select("_row", "kept").join(scored, "_row").join(words, "_row", "left")
-    more = F.coalesce("more", F.lit(0.0))
-    return out.select(
+            now = b.column("classes").flatten().to_numpy().astype(np.int64)
+            n += np.bincount(np.append(END, now[:-1]) * k + now, minlength=len(n))
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[seen])], ["step", "n"])
+
+    out = np.zeros(k * k)
+    found = texts.select("classes").mapInArrow(count, "step bigint, n bigint").groupBy("step").agg(F.sum("n").alias("n"))
+    for r in found.collect():
+        out[r["step"]] = r["n"]
+    return out.reshape(k, k)
+
+
+def score_texts(docs: DataFrame, training: str = "training", held: int = HELD) -> DataFrame:
+    """Score every ``text`` by the classes and counts of the rows where ``training`` is true.
+
+    Returns the other columns and, for each row, ``n_tokens`` (its words and one
+    end), ``n_known`` (those that the training texts have), ``train_tokens``,
+    ``base_score`` (log10 probability by add-one word counts alone) and ``score``
+    (by the class model). A null text is empty, and repeated rows are scored
+    alike. Without training texts every token is unknown. Input columns with the
+    names of the results are replaced. ``held`` words are kept in the memory of
+    every task.
+    """
+    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    texts = classed_texts(docs, training, held)
+    k = len(texts.sizes)
+    step = np.log10(likely(class_steps(texts.rows.filter(F.col("kept")[training]), k)))
+    value = step - np.log10(np.maximum(texts.sizes, 1))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in pieces(batches):
+            now, sizes = b.column("classes").flatten().to_numpy(), b.column("classes").value_lengths().to_numpy()
+            sums = np.add.reduceat(value[np.append(END, now[:-1]), now], np.cumsum(np.append(0, sizes[:-1])))
+            columns = [*map(b.column, ("kept", "own", "known")), pa.array(sizes.astype(np.int64)), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, ["kept", "own", "known", "size", "class"])
+
+    fields = [texts.rows.schema[c] for c in ("kept", "own", "known")]
+    fields += [T.StructField("size", T.LongType()), T.StructField("class", T.DoubleType())]
+    return texts.rows.mapInArrow(score, T.StructType(fields)).select(
         "kept.*",
-        "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("own") + more - F.col("n_tokens") * F.lit(float(np.log10(n + v + 1)))).alias("base_score"),
-        (F.col("class") + more).alias("score"),
+        F.col("size").alias("n_tokens"),
+        F.col("known").alias("n_known"),
+        F.lit(texts.tokens).cast("long").alias("train_tokens"),
+        (F.col("own") - F.col("size") * F.lit(float(np.log10(texts.tokens + texts.distinct + 1)))).alias("base_score"),
+        (F.col("own") + F.col("class")).alias("score"),
     )
 
 
