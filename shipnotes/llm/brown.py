@@ -78,12 +78,17 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000))
 
 
-def lists_of(rows: list[np.ndarray]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), np.concatenate(rows))
+def items_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ``items`` of all texts of ``batch`` in a row, and how many each text has."""
+    rows = batch.column("items").to_pylist()
+    return np.frombuffer(b"".join(rows), np.int32), np.fromiter(map(len, rows), np.int64, len(rows)) // 4
 
 
 def as_items(docs: DataFrame, items: Items) -> DataFrame:
-    """``docs`` with the ``items`` of each text and its end, and its ``rarer`` words, instead of ``text``."""
+    """``docs`` with the ``items`` of each text and its end, and its ``rarer`` words, instead of ``text``.
+
+    The items are 32-bit integers in one binary value, which Spark passes on without a look at each.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +98,13 @@ def as_items(docs: DataFrame, items: Items) -> DataFrame:
             for text in b.column("text").to_pylist():
                 words = tokens(text)
                 row = np.fromiter(map(item, words), np.int32, len(words))
-                found.append(np.append(row, np.int32(END)))
+                found.append(np.append(row, np.int32(END)).tobytes())
                 rarer.append([words[i].decode() for i in np.flatnonzero(row > held)])
             names = [c for c in b.schema.names if c != "text"]
-            lists = [lists_of(found), pa.array(rarer, pa.list_(pa.string()))]
+            lists = [pa.array(found, pa.binary()), pa.array(rarer, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays([*map(b.column, names), *lists], [*names, "items", "rarer"])
 
-    lists = {"items": T.ArrayType(T.IntegerType()), "rarer": T.ArrayType(T.StringType())}
+    lists = {"items": T.BinaryType(), "rarer": T.ArrayType(T.StringType())}
     fields = [*docs.drop("text").schema, *(T.StructField(k, v) for k, v in lists.items())]
     return docs.mapInArrow(look_up, T.StructType(fields))
 
@@ -113,7 +118,7 @@ def neighbours(texts: DataFrame, classes: np.ndarray, k: int) -> np.ndarray:
         before, after = (np.zeros(len(classes) * k, np.int64) for _ in range(2))
         for b in batches:
             # Each text closes with an end, which also comes before the next one.
-            now = b.column("items").flatten().to_numpy()
+            now, _ = items_of(b)
             last = np.append(np.int32(END), now[:-1])
             before += np.bincount(now * k + classes[last], minlength=len(before))
             after += np.bincount(last * k + classes[now], minlength=len(after))
@@ -202,7 +207,7 @@ def rarer_words(texts: DataFrame, classes: np.ndarray, step: np.ndarray) -> Data
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = shared.value
         for b in pieces(batches):
-            items = b.column("items").flatten().to_numpy()
+            items, _ = items_of(b)
             at, now = np.flatnonzero(items == len(classes) - 1), classes[items].astype(np.int32)
             # As every text closes with an end, the one before the first word is the last of all.
             near = [pa.array(now[at - 1]), pa.array(now[(at + 1) % len(now)] + np.int32(k))]
@@ -281,8 +286,8 @@ def classed_texts(docs: DataFrame, training: str, held: int = HELD) -> ClassedTe
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, own = shared.value
         for b in pieces(batches):
-            items, found = b.column("items"), b.column("found")
-            now, starts = items.flatten().to_numpy(), np.cumsum(np.append(0, items.value_lengths().to_numpy()[:-1]))
+            (now, lengths), found = items_of(b), b.column("found")
+            starts = np.cumsum(np.append(0, lengths[:-1]))
             cls, value, known = classes[now].astype(np.int16), own[now], own[now] > 0
             # The rarer words that training texts have, each at its place among the text's rarer words.
             places, words = np.flatnonzero(now == len(classes) - 1), found.flatten()
