@@ -6,17 +6,19 @@ digit runs), title words again with a ``title:`` prefix, and one
 vector, so no vocabulary has to be collected and long descriptions do not
 outweigh short ones. A multinomial logistic regression is trained with Spark
 ML (distributed gradient aggregation); the model is a small matrix of classes
-by hashed features.
+by those hashed features that the examples tell apart.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipnotes.config import materialize
 from shipnotes.rules import Rules
 
 NUM_FEATURES = 1 << 18
@@ -53,30 +55,36 @@ def label_index(rules: Rules, label: Column | str = "true_label") -> Column:
     return F.try_element_at(idx, c)
 
 
-def train(examples: DataFrame, rules: Rules, reg: float = 0.05, iterations: int = 100) -> LogisticRegressionModel:
-    """Fit the model on ``examples(title, body, true_label)``."""
-    data = featurize(examples).withColumn("_label", label_index(rules))
+def train(examples: DataFrame, rules: Rules, reg: float = 0.05, iterations: int = 100) -> PipelineModel:
+    """Fit the model on ``examples(title, body, true_label)``.
+
+    Each step of the fit adds up one gradient, as large as the model, from every partition.
+    So the examples are kept in one partition per core, however many there are, and features
+    that are the same in all examples, whose weights are zero, are left out.
+    """
+    data = materialize(featurize(examples).select("_features", label_index(rules).alias("_label")))
+    varying = VarianceThresholdSelector(featuresCol="_features", outputCol="_varying")
     lr = LogisticRegression(
-        featuresCol="_features",
+        featuresCol="_varying",
         labelCol="_label",
+        probabilityCol="_prob",
+        predictionCol="_pred",
+        rawPredictionCol="_raw",
         family="multinomial",
         regParam=reg,
         elasticNetParam=0.0,
         maxIter=iterations,
     )
-    return lr.fit(data.select("_features", "_label"))
+    return Pipeline(stages=[varying, lr]).fit(data.coalesce(data.sparkSession.sparkContext.defaultParallelism))
 
 
-def suggest(model: LogisticRegressionModel, prs: DataFrame, rules: Rules) -> DataFrame:
+def suggest(model: PipelineModel, prs: DataFrame, rules: Rules) -> DataFrame:
     """Add ``suggested_label`` and ``score`` (the model's probability of that label)."""
-    scored = model.setProbabilityCol("_prob").setPredictionCol("_pred").setRawPredictionCol("_raw").transform(
-        featurize(prs)
-    )
     labels = F.array(*[F.lit(r.label) for r in rules.types])
     probs = vector_to_array("_prob")
-    return scored.withColumn("suggested_label", F.get(labels, F.col("_pred").cast("int"))).withColumn(
+    return model.transform(featurize(prs)).withColumn("suggested_label", F.get(labels, F.col("_pred").cast("int"))).withColumn(
         "score", F.array_max(probs).cast("double")
-    ).drop("_tokens", "_features", "_prob", "_pred", "_raw")
+    ).drop("_tokens", "_features", "_varying", "_prob", "_pred", "_raw")
 
 
 def examples_from(prs: DataFrame, rules: Rules) -> DataFrame:
