@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shipnotes.config import materialize
+from shipnotes.operators.release import per_repo
 from shipnotes.sources.commit_log import COMMIT_COLUMNS, DEFAULT_BLOCK_LINES, group_records, parse_records
 from shipnotes.sources.tables import SCHEMAS
 from shipnotes.streaming.paths import batch_dir, batches, exists, stream_path, write_batch
@@ -70,7 +72,6 @@ def process_lines(
         ).select(*_LINE_COLUMNS)
     if pending is not None:
         lines = lines.unionByName(pending.select(*_LINE_COLUMNS))
-    lines = lines.dropDuplicates(["repo", "branch", "line_no"])
 
     opener = F.when(F.col("line").startswith("commit "), F.col("line_no"))
     last = lines.groupBy("repo", "branch").agg(F.max(opener).alias("_last"))
@@ -78,17 +79,20 @@ def process_lines(
         last = last.join(frontier, ["repo", "branch"], "full").select(
             "repo", "branch", F.greatest("_last", "frontier").alias("_last")
         )
-    records = group_records(lines, block_lines).join(last, ["repo", "branch"], "left")
-    done = records if final else records.filter(F.col("record") < F.col("_last"))
-    emitted = parse_records(done.select("repo", "branch", "lines")).select(*COMMIT_COLUMNS)
+    # One row per branch, computed once: it splits the lines as they are read, so that only
+    # those of complete records are shuffled, and only once.
+    last = materialize(last.filter(F.col("_last").isNotNull()))
+    split = lines.join(per_repo(last, last.count()), ["repo", "branch"], "inner")
+    done = lines if final else split.filter(F.col("line_no") < F.col("_last"))
+    emitted = parse_records(group_records(done, block_lines)).select(*COMMIT_COLUMNS)
 
     if final:
         rest = lines.limit(0)
     else:
-        rest = lines.join(last, ["repo", "branch"], "inner").filter(F.col("line_no") >= F.col("_last")).select(
-            *_LINE_COLUMNS
+        rest = split.filter(F.col("line_no") >= F.col("_last")).select(*_LINE_COLUMNS).dropDuplicates(
+            ["repo", "branch", "line_no"]
         )
-    new_frontier = last.filter(F.col("_last").isNotNull()).select("repo", "branch", F.col("_last").alias("frontier"))
+    new_frontier = last.select("repo", "branch", F.col("_last").alias("frontier"))
     return emitted, rest, new_frontier
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 import shutil
 
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def split_files(parts, folder):
         os.utime(dst, (1_700_000_000 + 10 * i,) * 2)
 
 
+def test_a_batch_shuffles_lines_only_to_group_them(spark):
+    rows = [(n, "r", "main", "commit a" if n % 5 == 0 else "    text") for n in [*range(12), 3, 5, 11]]
+    emitted, rest, frontier = C.process_lines(spark.createDataFrame(rows, "line_no long, repo string, branch string, line string"), None, None)
+    assert not re.search(r"Exchange hashpartitioning\(repo#\d+, branch#\d+, line_no#", emitted._jdf.queryExecution().toString())
+    assert emitted.count() == 2 and sorted(r["line_no"] for r in rest.collect()) == [10, 11]
+    assert [r["frontier"] for r in frontier.collect()] == [10]
+
+
 def test_commit_stream_with_split_lines_redelivery_and_restart(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
     lines = read_table(spark, root, "log_lines")
