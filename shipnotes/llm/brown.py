@@ -14,11 +14,11 @@ vocabulary.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ HELD = 50_000
 PASSES = 4
 # Distinct words counted in memory before they are passed on.
 COUNTED = 150_000
+# Items whose counts of neighbours are passed on in one row.
+TOGETHER = 8
 # The item and the class of a text's end.
 END = 0
 
@@ -45,16 +47,26 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most 1,000 at a time."""
+    return (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000))
+
+
+def strings(words: list[bytes]) -> pa.Array:
+    """``words`` as a column of strings."""
+    return pa.array(words, pa.binary()).cast(pa.string())
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each ``word`` comes in all of ``text``, as ``n``."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows() -> pd.DataFrame:
-            return pd.DataFrame({"word": [w.decode() for w in n], "n": list(n.values())})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([strings(list(n)), pa.array(n.values(), pa.int64())], ["word", "n"])
 
         n: Counter = Counter()
-        for b in batches:
-            for text in b["text"]:
+        for b in pieces(batches):
+            for text in b.column("text").to_pylist():
                 n.update(tokens(text))
                 if len(n) > COUNTED:
                     yield rows()
@@ -62,46 +74,46 @@ def word_counts(docs: DataFrame) -> DataFrame:
         if n:
             yield rows()
 
-    found = docs.select("text").mapInPandas(count, "word string, n bigint")
+    found = docs.select("text").mapInArrow(count, "word string, n bigint")
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Items(dict):
     """The item of each word: its own if it is held, else one that all others share."""
 
-    def __missing__(self, word: bytes) -> int:
-        return 1 + len(self)
-
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.get, words, repeat(1 + len(self))), np.int32, len(words))
 
-def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches``, at most 1,000 at a time."""
-    return (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000))
 
+def numbers(column: pa.Array, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all texts of ``column`` in a row, and how many each text has.
 
-def items_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ``items`` of all texts of ``batch`` in a row, and how many each text has."""
-    rows = batch.column("items").to_pylist()
-    return np.frombuffer(b"".join(rows), np.int32), np.fromiter(map(len, rows), np.int64, len(rows)) // 4
+    A text's are one binary value of the narrowest integers that hold the ``largest`` number.
+    """
+    rows, kind = column.to_pylist(), np.min_scalar_type(largest)
+    found = np.frombuffer(b"".join(rows), kind).astype(np.int32)
+    return found, np.fromiter(map(len, rows), np.int64, len(rows)) // kind.itemsize
 
 
 def as_items(docs: DataFrame, items: Items) -> DataFrame:
     """``docs`` with the ``items`` of each text and its end, and its ``rarer`` words, instead of ``text``.
 
-    The items are 32-bit integers in one binary value, which Spark passes on without a look at each.
+    The items are one binary value, as ``numbers`` reads it, which Spark passes on without a look at each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item, held = shared.value.__getitem__, len(shared.value)
+        items, held = shared.value, len(shared.value)
         for b in pieces(batches):
-            found, rarer = [], []
+            found, rarer, ends = [], [], [0]
             for text in b.column("text").to_pylist():
                 words = tokens(text)
-                row = np.fromiter(map(item, words), np.int32, len(words))
-                found.append(np.append(row, np.int32(END)).tobytes())
-                rarer.append([words[i].decode() for i in np.flatnonzero(row > held)])
+                row = items.of(words)
+                found.append(np.append(row, END).astype(np.min_scalar_type(held + 1)).tobytes())
+                rarer.extend(compress(words, (row > held).tobytes()))
+                ends.append(len(rarer))
             names = [c for c in b.schema.names if c != "text"]
-            lists = [pa.array(found, pa.binary()), pa.array(rarer, pa.list_(pa.string()))]
+            lists = [pa.array(found, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), strings(rarer))]
             yield pa.RecordBatch.from_arrays([*map(b.column, names), *lists], [*names, "items", "rarer"])
 
     lists = {"items": T.BinaryType(), "rarer": T.ArrayType(T.StringType())}
@@ -109,30 +121,50 @@ def as_items(docs: DataFrame, items: Items) -> DataFrame:
     return docs.mapInArrow(look_up, T.StructType(fields))
 
 
+def counted(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Rows of ``counts`` by their key ``at``, each as a binary value of the narrowest integers that hold it."""
+    values = [n.astype(np.min_scalar_type(n.max())).tobytes() for n in counts.values()]
+    return pa.RecordBatch.from_arrays([pa.array(counts, pa.int32()), pa.array(values, pa.binary())], ["at", "n"])
+
+
+def added(batches: Iterable[pa.RecordBatch], size: int) -> dict[int, np.ndarray]:
+    """The sums of all rows of ``counted`` by their key, each of ``size`` numbers."""
+    sums: dict[int, np.ndarray] = {}
+    for b in batches:
+        for at, n in zip(b.column("at").to_pylist(), b.column("n").to_pylist()):
+            sums[at] = sums.get(at, 0) + np.frombuffer(n, f"u{len(n) // size}").astype(np.int64)
+    return sums
+
+
 def neighbours(texts: DataFrame, classes: np.ndarray, k: int) -> np.ndarray:
-    """How often each of ``k`` classes comes right before and right after each item, side by side."""
-    shared = texts.sparkSession.sparkContext.broadcast(classes)
+    """How often each of ``k`` classes comes right before and right after each item, side by side.
+
+    Every task counts all items and passes its counts on, a few items in a row, for other tasks to add up.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(classes.astype(np.int32))
+    rows, size = -(-len(classes) // TOGETHER), TOGETHER * 2 * k
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = shared.value
-        before, after = (np.zeros(len(classes) * k, np.int64) for _ in range(2))
+        before, after = (np.zeros(rows * TOGETHER * k, np.int64) for _ in range(2))
         for b in batches:
             # Each text closes with an end, which also comes before the next one.
-            now, _ = items_of(b)
-            last = np.append(np.int32(END), now[:-1])
-            before += np.bincount(now * k + classes[last], minlength=len(before))
-            after += np.bincount(last * k + classes[now], minlength=len(after))
-        both = np.hstack([before.reshape(-1, k), after.reshape(-1, k)])
-        seen = np.flatnonzero(both.any(axis=1))
-        lists = pa.ListArray.from_arrays(np.arange(len(seen) + 1, dtype=np.int32) * 2 * k, both[seen].ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), lists], ["item", "n"])
-
-    found = texts.select("items").mapInArrow(count, "item int, n array<bigint>")
-    found = found.groupBy("item").agg(*[F.sum(F.col("n")[i]).alias(f"n{i}") for i in range(2 * k)]).toArrow()
-    out = np.zeros((len(classes), 2 * k))
-    if found.num_rows:
-        out[found.column("item").to_numpy()] = np.stack([found.column(f"n{i}").to_numpy() for i in range(2 * k)], axis=1)
-    return out
+            now, _ = numbers(b.column("items"), len(classes) - 1)
+            last, cls = np.append(np.int32(END), now[:-1]), classes[now]
+            before += np.bincount(now * k + np.append(classes[END], cls[:-1]), minlength=len(before))
+            after += np.bincount(last * k + cls, minlength=len(after))
+        both = np.hstack([before.reshape(-1, k), after.reshape(-1, k)]).reshape(rows, size)
+        yield counted({i: both[i] for i in np.flatnonzero(both.any(axis=1))})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield counted(added(batches, size))
+
+    kind = "at int, n binary"
+    found = texts.select("items").mapInArrow(count, kind).repartition("at").mapInArrow(add, kind).toArrow()
+    out = np.zeros((rows, size))
+    for at, n in added(found.to_batches(), size).items():
+        out[at] = n
+    return out.reshape(-1, 2 * k)[: len(classes)]
 
 
 def steps(near: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -176,6 +208,23 @@ def exchange(near: np.ndarray, classes: np.ndarray, fixed: tuple[int, ...] = (EN
     return classes
 
 
+def class_steps(texts: DataFrame, k: int, classes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """How often each of ``k`` classes follows each other one in the ``classes`` of all batches of ``texts``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(k * k, np.int64)
+        for b in batches:
+            now = classes(b).astype(np.int64)
+            n += np.bincount(np.append(END, now[:-1]) * k + now, minlength=len(n))
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[seen])], ["step", "n"])
+
+    out = np.zeros(k * k)
+    for r in texts.mapInArrow(count, "step bigint, n bigint").groupBy("step").agg(F.sum("n").alias("n")).collect():
+        out[r["step"]] = r["n"]
+    return out.reshape(k, k)
+
+
 def cluster(texts: DataFrame, items: int, k: int, passes: int = PASSES) -> tuple[np.ndarray, np.ndarray]:
     """The classes of ``items``, learnt from the ``items`` of all ``texts``, and the steps between them.
 
@@ -187,7 +236,9 @@ def cluster(texts: DataFrame, items: int, k: int, passes: int = PASSES) -> tuple
     classes[-1] = k - 1
     for _ in range(passes):
         classes = exchange(neighbours(texts, classes, k), classes, fixed=(END, items - 1))
-    return classes, steps(neighbours(texts, classes, k), classes)
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
+    last = items - 1
+    return classes, class_steps(texts.select("items"), k, lambda b: shared.value[numbers(b.column("items"), last)[0]])
 
 
 def likely(step: np.ndarray) -> np.ndarray:
@@ -207,11 +258,11 @@ def rarer_words(texts: DataFrame, classes: np.ndarray, step: np.ndarray) -> Data
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = shared.value
         for b in pieces(batches):
-            items, _ = items_of(b)
-            at, now = np.flatnonzero(items == len(classes) - 1), classes[items].astype(np.int32)
+            items, _ = numbers(b.column("items"), len(classes) - 1)
+            at, now = np.flatnonzero(items == len(classes) - 1), classes[items]
             # As every text closes with an end, the one before the first word is the last of all.
-            near = [pa.array(now[at - 1]), pa.array(now[(at + 1) % len(now)] + np.int32(k))]
-            yield pa.RecordBatch.from_arrays([b.column("rarer").flatten(), *near], ["word", "before", "after"])
+            near = (now[at - 1] * k + now[(at + 1) % len(now)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([b.column("rarer").flatten(), pa.array(near)], ["word", "near"])
 
     # What a class gains from one place next to each class: rows for those before, then those after.
     p = np.log(likely(step))
@@ -219,23 +270,32 @@ def rarer_words(texts: DataFrame, classes: np.ndarray, step: np.ndarray) -> Data
     cost = np.log(k)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches):
-            near = b.column("near")
-            word, pairs = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy()), near.flatten()
-            at = word * 2 * k + pairs.field("near").to_numpy()
-            both = np.bincount(at, pairs.field("n").to_numpy(), len(near) * 2 * k).reshape(-1, 2 * k)
-            value = both @ gain
+        def chosen(words: pa.Array, near: np.ndarray) -> pa.RecordBatch:
+            value = near @ gain
             value[:, :-1] -= cost
-            best = value.argmax(axis=1) + END + 1
-            n = both[:, :k].sum(axis=1).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([b.column("word"), *map(pa.array, (n, best))], ["word", "n", "class"])
+            best = (value.argmax(axis=1) + END + 1).astype(np.int16)
+            return pa.RecordBatch.from_arrays([words, pa.array(near[:, :k].sum(axis=1)), pa.array(best)], names)
 
-    # No rarer word is frequent, so the rows can go to their words as they are. Two counts a class are left of each.
-    found = texts.select("items", "rarer").mapInArrow(find, "word string, before int, after int").repartition("word")
-    found = found.select("word", F.explode(F.array("before", "after")).alias("near"))
-    found = found.groupBy("word", "near").agg(F.count(F.lit(1)).alias("n"))
-    found = found.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
-    return found.mapInArrow(choose, "word string, n bigint, class bigint")
+        names, last = ["word", "n", "class"], None
+        for b in batches:
+            coded = b.column("word").dictionary_encode()
+            words, at = coded.dictionary, coded.indices.to_numpy().astype(np.int64) * 2 * k
+            before, after = np.divmod(b.column("near").to_numpy(), k)
+            near = np.bincount(np.append(at + before, at + k + after), minlength=len(words) * 2 * k).reshape(-1, 2 * k)
+            if last and last[0][0] == words[0]:
+                near[0] += last[1][0]
+            elif last:
+                yield chosen(*last)
+            # More places of the last word may follow.
+            yield chosen(words[:-1], near[:-1])
+            last = words[-1:], near[-1:]
+        if last:
+            yield chosen(*last)
+
+    # No rarer word is frequent, so the rows can go to their words as they are. Sorted, those of a word are in a row.
+    found = texts.select("items", "rarer").mapInArrow(find, "word string, near int")
+    found = found.repartition("word").sortWithinPartitions("word")
+    return found.mapInArrow(choose, "word string, n bigint, class smallint")
 
 
 @dataclass(frozen=True)
@@ -283,49 +343,50 @@ def classed_texts(docs: DataFrame, training: str, held: int = HELD) -> ClassedTe
     sizes[classes[-1]] += 1
     shared = docs.sparkSession.sparkContext.broadcast((classes, np.log10(own)))
 
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, own = shared.value
+        # Rarer words are marked by a number that is no class.
+        marked = np.append(classes[:-1], k).astype(np.min_scalar_type(k))
         for b in pieces(batches):
-            (now, lengths), found = items_of(b), b.column("found")
-            starts = np.cumsum(np.append(0, lengths[:-1]))
-            cls, value, known = classes[now].astype(np.int16), own[now], own[now] > 0
+            now, lengths = numbers(b.column("items"), len(classes) - 1)
+            ends = np.cumsum(np.append(0, lengths))
+            cls = [marked[now[i:j]].tobytes() for i, j in zip(ends, ends[1:])]
+            sums = [np.add.reduceat(x, ends[:-1]) for x in (own[now], (own[now] > 0).astype(np.int64))]
+            columns = [b.column("_row"), b.column("kept"), pa.array(cls, pa.binary()), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(columns, ["_row", "kept", "classes", "own", "known"])
+
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unknown = shared.value[0][-1]
+        for b in pieces(batches):
+            now, lengths = numbers(b.column("classes"), k)
+            starts, places = np.cumsum(np.append(0, lengths[:-1])), np.flatnonzero(now == k)
+            now[places] = unknown
             # The rarer words that training texts have, each at its place among the text's rarer words.
-            places, words = np.flatnonzero(now == len(classes) - 1), found.flatten()
-            first = np.repeat(np.searchsorted(places, starts), found.value_lengths().fill_null(0).to_numpy())
-            at = places[first + words.field("pos").to_numpy()]
-            cls[at], known[at] = words.field("class").to_numpy(), True
-            value[at] = np.log10(words.field("n").to_numpy() + 1.0)
-            ends = np.append(starts, len(now)).astype(np.int32)
-            sums = [np.add.reduceat(x, starts) for x in (value, known.astype(np.int64))]
-            columns = [b.column("kept"), pa.ListArray.from_arrays(ends, cls), *map(pa.array, sums)]
-            yield pa.RecordBatch.from_arrays(columns, ["kept", "classes", "own", "known"])
-
-    words = texts.select("_row", F.posexplode("rarer").alias("pos", "word")).join(rarer, "word")
-    words = words.groupBy("_row").agg(F.collect_list(F.struct("pos", "class", "n")).alias("found"))
-    rows = texts.select("_row", "kept", "items").join(words, "_row", "left").drop("_row")
-    lists = [("classes", T.ArrayType(T.ShortType())), ("own", T.DoubleType()), ("known", T.LongType())]
-    rows = rows.mapInArrow(fill_in, T.StructType([rows.schema["kept"], *(T.StructField(*c) for c in lists)]))
+            first = np.repeat(np.searchsorted(places, starts), b.column("pos").value_lengths().fill_null(0).to_numpy())
+            at = places[first + b.column("pos").flatten().to_numpy()]
+            n, now[at] = np.divmod(b.column("found").flatten().to_numpy(), k)
+            value, known = np.zeros(len(now)), np.zeros(len(now), np.int64)
+            value[at], known[at] = np.log10(n + 1.0), 1
+            sums = [b.column(c).to_numpy() + np.add.reduceat(x, starts) for c, x in (("own", value), ("known", known))]
+            lists = pa.ListArray.from_arrays(np.append(starts, len(now)).astype(np.int32), now.astype(np.int16))
+            yield pa.RecordBatch.from_arrays([b.column("kept"), lists, *map(pa.array, sums)], names)
+
+    # The class and count of a word go to its text as one number. Both lists have the same order, as one
+    # aggregation fills them.
+    words = texts.select("_row", F.posexplode("rarer").alias("pos", "word"))
+    words = words.join(rarer.select("word", (F.col("n") * k + F.col("class")).alias("found")), "word")
+    words = words.groupBy("_row").agg(F.collect_list("pos").alias("pos"), F.collect_list("found").alias("found"))
+    names, kept = ["kept", "classes", "own", "known"], texts.schema["kept"]
+    sums = [T.StructField("own", T.DoubleType()), T.StructField("known", T.LongType())]
+    rows = texts.select("_row", "kept", "items").mapInArrow(
+        held_words, T.StructType([texts.schema["_row"], kept, T.StructField("classes", T.BinaryType()), *sums])
+    )
+    rows = rows.join(words, "_row", "left").drop("_row").mapInArrow(
+        fill_in, T.StructType([kept, T.StructField("classes", T.ArrayType(T.ShortType())), *sums])
+    )
     return ClassedTexts(written(rows, "classes"), sizes, total["n"] + ends, total["v"] + (ends > 0))
 
 
-def class_steps(texts: DataFrame, k: int) -> np.ndarray:
-    """How often each of ``k`` classes follows each other one in ``classes``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(k * k, np.int64)
-        for b in batches:
-            now = b.column("classes").flatten().to_numpy().astype(np.int64)
-            n += np.bincount(np.append(END, now[:-1]) * k + now, minlength=len(n))
-        seen = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[seen])], ["step", "n"])
-
-    out = np.zeros(k * k)
-    found = texts.select("classes").mapInArrow(count, "step bigint, n bigint").groupBy("step").agg(F.sum("n").alias("n"))
-    for r in found.collect():
-        out[r["step"]] = r["n"]
-    return out.reshape(k, k)
-
-
 def score_texts(docs: DataFrame, training: str = "training", held: int = HELD) -> DataFrame:
     """Score every ``text`` by the classes and counts of the rows where ``training`` is true.
 
@@ -339,8 +400,8 @@ def score_texts(docs: DataFrame, training: str = "training", held: int = HELD) -
     """
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     texts = classed_texts(docs, training, held)
-    k = len(texts.sizes)
-    step = np.log10(likely(class_steps(texts.rows.filter(F.col("kept")[training]), k)))
+    k, learnt = len(texts.sizes), texts.rows.filter(F.col("kept")[training]).select("classes")
+    step = np.log10(likely(class_steps(learnt, k, lambda b: b.column("classes").flatten().to_numpy())))
     value = step - np.log10(np.maximum(texts.sizes, 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -125,3 +125,27 @@ def test_held_out_documents_are_more_probable_by_classes(spark, data_dir):
     out = [r for r in got if r["held_out"]]
     n = sum(r["n_tokens"] for r in out)
     assert sum(r["score"] for r in out) / n > sum(r["base_score"] for r in out) / n + 0.1
+
+
+def test_neighbours_match_plain_counts(spark):
+    # Counts on both sides of 256 and 65,536, added up from several tasks.
+    texts = ["a b c " * n + "d" for n in (1, 200, 30_000, 50_000)] + ["", "e"]
+    items = brown.Items((bytes([97 + i]), i + 1) for i in range(20))
+    classes, k = np.array([0, *(1 + i % 3 for i in range(20)), 3]), 4
+    found = brown.as_items(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), items)
+    want = np.zeros((len(classes), 2 * k))
+    for t in map(words, texts):
+        row = [0, *(items[w.encode()] if w else 0 for w in t)]
+        for a, b in zip(row, row[1:]):
+            want[b, classes[a]] += 1
+            want[a, k + classes[b]] += 1
+    assert (brown.neighbours(found, classes, k) == want).all()
+    step = brown.class_steps(found, k, lambda b: classes[brown.numbers(b.column("items"), len(classes) - 1)[0]])
+    assert (step == brown.steps(want, classes)).all()
+
+
+def test_rarer_words_are_shuffled_once_without_a_row_for_each_class_beside_them(spark):
+    texts = brown.as_items(spark.createDataFrame([("a b a",)], "text string"), brown.Items({b"a": 1}))
+    found = brown.rarer_words(texts, np.array([0, 1, 2]), np.ones((3, 3)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan and "Generate" not in plan
